@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import is_finite
+from strata.operators.ordering import global_position
 
 
 def rmse_column(pred: Column, actual: Column) -> Column:
@@ -34,14 +35,28 @@ def gate(before: float, after: float, eps: float = 0.001) -> dict:
 
 def exact_percentiles(values: DataFrame, col: str, pcts: list[int],
                       group: str | None = None) -> DataFrame:
-    """Percentiles with linear interpolation between neighbours (position
-    ``p/100*(n-1)``), per ``group`` if given: ``[group,] pct, value``."""
-    fracs = [p / 100.0 for p in pcts]
+    """Exact percentiles with linear interpolation between neighbours (the
+    value at position ``p/100*(n-1)`` in ascending order), per ``group`` if
+    given: ``[group,] pct, value``.
+
+    The values are range-sorted across partitions and numbered (see
+    :func:`global_position`); only the two rows around each wanted position
+    are picked out by a join, so no group is ever gathered in one task.
+    """
     keys = [group] if group else []
-    agg = values.groupBy(*keys).agg(F.percentile(F.col(col), F.array(*[F.lit(f) for f in fracs])).alias("_q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in pcts]).alias("pct"), F.col("_q").alias("v"))
-    return (agg.select(*keys, F.explode(pairs).alias("_e"))
-               .select(*keys, F.col("_e.pct").cast("int").alias("pct"), F.col("_e.v").alias("value")))
+    pos = global_position(values.select(*keys, F.col(col).cast("double").alias("_v")),
+                          keys + ["_v"], "_pos")
+    stats = pos.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    pct_arr = F.array(*[F.lit(int(p)) for p in pcts])
+    targets = (stats.select(*keys, "_start", "_n", F.explode(pct_arr).alias("pct"))
+                    .withColumn("_t", F.col("_start") + F.col("pct") / F.lit(100.0) * (F.col("_n") - 1))
+                    .withColumn("_lo", F.floor("_t").cast("long"))
+                    .withColumn("_hi", F.ceil("_t").cast("long")))
+    lo = pos.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = pos.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    out = targets.join(lo, "_lo").join(hi, "_hi")
+    value = F.col("_vlo") + (F.col("_t") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
+    return out.select(*keys, F.col("pct").cast("int").alias("pct"), value.alias("value"))
 
 
 def best_flags(df: DataFrame, metric: str, order: list[str], tol: float = 0.0005) -> DataFrame:

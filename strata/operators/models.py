@@ -111,3 +111,13 @@ def known_rows(rows: DataFrame, model: FactorModel, user: str = "user_id",
     """Rows whose user and item both have a valid model row."""
     return (rows.join(model.users.select(F.col("id").alias(user)), user, "left_semi")
                 .join(model.movies.select(F.col("id").alias(item)), item, "left_semi"))
+
+
+def with_biases(model: FactorModel, biases: DataFrame) -> FactorModel:
+    """``model`` with the biases of ``biases`` (``side, id, bias``, side
+    'user' or 'movie'); ids without a row keep bias 0."""
+    def side(vectors: DataFrame, name: str) -> DataFrame:
+        b = biases.filter(F.col("side") == name).select("id", F.col("bias").alias("_b"))
+        return (vectors.join(b, "id", "left")
+                       .select("id", F.coalesce("_b", F.lit(0.0)).alias("bias"), "factors"))
+    return model.with_vectors(users=side(model.users, "user"), movies=side(model.movies, "movie"))

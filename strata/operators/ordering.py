@@ -85,3 +85,28 @@ def fill_forward(df: DataFrame, order_col: str, value: str, out: str,
 def dense_ids(df: DataFrame, id_col: str, out: str = "idx") -> DataFrame:
     """Number the distinct values of ``id_col`` 0..n-1 in ascending order."""
     return global_position(df.select(id_col).distinct(), [id_col], out)
+
+
+def max_before(df: DataFrame, order_col: str, value: str, out: str,
+               num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows that come strictly
+    before each row in ``order_col`` order (``order_col`` unique), or NULL
+    for the first row.
+
+    Rows are range-partitioned on ``order_col`` and written once; a window
+    takes the running maximum inside each partition, and a table with one
+    row per partition carries the maximum of all earlier partitions.
+    """
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    ranged = materialize(df.repartitionByRange(n, order_col)
+                           .withColumn("_pid", F.spark_partition_id()))
+    local = (Window.partitionBy("_pid").orderBy(order_col)
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    per_part = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: small by construction
+    carry = per_part.select("_pid", F.max("_pmax").over(earlier).alias("_carry"))
+    return (ranged.withColumn("_local", F.max(value).over(local))
+                  .join(F.broadcast(carry), "_pid", "left")
+                  .withColumn(out, F.greatest("_local", "_carry"))
+                  .drop("_pid", "_local", "_carry"))

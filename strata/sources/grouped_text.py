@@ -26,13 +26,13 @@ def classify_grouped_lines(lines: DataFrame, with_score: bool) -> DataFrame:
     head = F.split(s, "\\|")
     tok = split_blanks(s)
     is_header = s.rlike(_HEADER)
-    h_user = F.element_at(head, 1).try_cast("long")
-    h_count = F.element_at(head, 2).try_cast("long")
+    h_user = F.try_element_at(head, F.lit(1)).try_cast("long")
+    h_count = F.try_element_at(head, F.lit(2)).try_cast("long")
     if with_score:
-        ok = ((F.size(tok) == 2) & F.element_at(tok, 1).rlike(_UINT)
-              & F.element_at(tok, 2).rlike(_SCORE))
-        item = F.element_at(tok, 1).try_cast("long")
-        score = F.element_at(tok, 2).try_cast("double")
+        ok = ((F.size(tok) == 2) & F.try_element_at(tok, F.lit(1)).rlike(_UINT)
+              & F.try_element_at(tok, F.lit(2)).rlike(_SCORE))
+        item = F.try_element_at(tok, F.lit(1)).try_cast("long")
+        score = F.try_element_at(tok, F.lit(2)).try_cast("double")
     else:
         ok = s.rlike(_UINT)
         item = s.try_cast("long")
@@ -93,11 +93,12 @@ def graded_ratings(grouped: DataFrame) -> DataFrame:
 
 def request_pairs(grouped: DataFrame) -> DataFrame:
     """One pair per accepted request line: ``seq, group_seq, user_id,
-    item_id, declared_count``."""
+    item_id, declared_count, line_no``; ``seq`` is the 0-based rank by
+    ``line_no``."""
     data = grouped.filter(F.col("kind") == "data").select(
         "line_no", "group_seq", "user_id", "item_id", "declared_count")
     return global_position(data, ["line_no"], "seq").select(
-        "seq", "group_seq", "user_id", "item_id", "declared_count")
+        "seq", "group_seq", "user_id", "item_id", "declared_count", "line_no")
 
 
 def read_graded_lines(lines: DataFrame) -> DataFrame:
