@@ -15,3 +15,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (the SGD kernel) receive this package's functions by value, so
+# executors need no separate installation of it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -144,15 +144,16 @@ def block_count(rows: int, rows_per_block: int = ROWS_PER_BLOCK) -> int:
 
 
 def sgd_epoch(rows: DataFrame, vectors: DataFrame, rules: dict[int, StepRule],
-              blocks: int = 1) -> tuple[DataFrame, DataFrame]:
+              blocks: int = 1, cut=materialize) -> tuple[DataFrame, DataFrame]:
     """One epoch (``rule.passes`` ordered passes) of every variant.
 
     ``rows``: ``variant, ord, uid, iid, t`` (``ord`` orders the steps);
     ``vectors``: ``variant, side ('user'|'item'), id, bias, vec`` with a row
     for every id the rows use.  Returns the vectors after the epoch (only
     ids present in ``vectors``) and one stats row per task (``variant, n,
-    sse``).  Each stratum's result is materialised, which also cuts the
-    lineage between strata.
+    sse``).  Each stratum's result goes through ``cut``: by default a
+    reliable checkpoint, which also cuts the lineage between strata; a
+    caller that checkpoints every few epochs passes a persist instead.
     """
     B = max(1, int(blocks))
     ub = F.pmod(F.xxhash64(F.col("uid")), F.lit(B)).cast("int")
@@ -167,7 +168,7 @@ def sgd_epoch(rows: DataFrame, vectors: DataFrame, rules: dict[int, StepRule],
         v = vectors.withColumn("_vb", vb).withColumn(
             "blk", F.when(F.col("side") == "user", F.col("_vb"))
                     .otherwise(F.pmod(F.col("_vb") - F.lit(s), F.lit(B)))).drop("_vb")
-        out = materialize(
+        out = cut(
             part.select("variant", "blk", "ord", "uid", "iid", "t").groupBy("variant", "blk")
                 .cogroup(v.groupBy("variant", "blk"))
                 .applyInPandas(_kernel(rules), VECTOR_SCHEMA))
