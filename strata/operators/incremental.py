@@ -308,3 +308,17 @@ def last_wins_update(model: FactorModel, rows: DataFrame, biases: DataFrame,
     b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
     return VariantModel(materialize(set_biases(um, b, "user")),
                         materialize(set_biases(mm, b, "movie")), model.mu, model.dim, [0]).one(0)
+
+
+def head_pass(model: FactorModel, rows: DataFrame, biases: DataFrame,
+              variant: HeadVariant = HeadVariant(), blocks: int | None = None) -> FactorModel:
+    """One ordered head pass over ``rows`` with the given ``biases``
+    (``side, id, bias``) fixed in the error; the model keeps those biases
+    (ids without one get 0)."""
+    vm = replicate(model, 1)
+    b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
+    vm = ordered_factor_update(vm, rows, {0: StepRule(variant.lr, variant.reg, variant.clip)},
+                               {0: min(variant.head, model.dim)}, b, blocks)
+    return VariantModel(materialize(set_biases(vm.users, b, "user")),
+                        materialize(set_biases(vm.movies, b, "movie")),
+                        vm.mu, vm.dim, vm.variants).one(0)
