@@ -1 +1,262 @@
-ORACLE_SQL: dict[str, str] = {}
+"""Reference SQL for the jobs whose result plain SQL can state.
+
+Each statement runs in DuckDB over views named like the input tables
+(``movie_ratings``, ``web_links``, ...) and returns the same rows and
+columns as the job of the same name; the tests compare the two.  The SQL is
+written for clarity (single-machine windows and sorts), not for scale.
+"""
+
+from __future__ import annotations
+
+STARS = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+
+VALID_RATINGS = f"""
+valid AS (
+  SELECT line_no, user_id, movie_id, CAST(rating AS DOUBLE) AS rating, ts
+  FROM movie_ratings
+  WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+    AND CAST(rating AS DOUBLE) IN {STARS})"""
+
+SLICES = VALID_RATINGS + """,
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY ts, line_no) - 1 AS pos, count(*) OVER () AS n FROM valid),
+slices AS (
+  SELECT *, CASE WHEN pos < n * 8 // 10 THEN 'base'
+                 WHEN pos < n * 8 // 10 + n // 10 THEN 'incremental'
+                 ELSE 'test' END AS slice
+  FROM ordered)"""
+
+MODEL = SLICES + """,
+hdr AS (SELECT latent_dim AS dim, global_mean AS mu FROM model_header),
+ku AS (SELECT user_id AS id, CAST(factors AS DOUBLE[]) AS f FROM user_vectors, hdr
+       WHERE len(factors) = dim AND len(list_filter(factors, lambda x: isnan(x) OR isinf(x))) = 0),
+km AS (SELECT movie_id AS id, CAST(factors AS DOUBLE[]) AS f FROM movie_vectors, hdr
+       WHERE len(factors) = dim AND len(list_filter(factors, lambda x: isnan(x) OR isinf(x))) = 0),
+test_scored AS (
+  SELECT s.line_no, s.user_id, s.movie_id, s.rating,
+         (ku.id IS NOT NULL AND km.id IS NOT NULL) AS known,
+         CASE WHEN ku.id IS NOT NULL AND km.id IS NOT NULL
+              THEN greatest(0.5, least(5.0, hdr.mu + list_dot_product(ku.f, km.f)))
+              ELSE hdr.mu END AS prediction
+  FROM slices s CROSS JOIN hdr
+  LEFT JOIN ku ON ku.id = s.user_id LEFT JOIN km ON km.id = s.movie_id
+  WHERE s.slice = 'test'),
+incr_known AS (
+  SELECT s.* FROM slices s
+  WHERE s.slice = 'incremental' AND s.user_id IN (SELECT id FROM ku)
+    AND s.movie_id IN (SELECT id FROM km))"""
+
+GRADED = r"""
+lines AS (
+  SELECT line_no, line,
+         regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g') AS s
+  FROM train_lines),
+kinds AS (
+  SELECT *,
+    CASE WHEN s = '' THEN 'blank'
+         WHEN regexp_full_match(s, '[0-9]+\|[0-9]+')
+              AND TRY_CAST(split_part(s, '|', 1) AS BIGINT) IS NOT NULL
+              AND TRY_CAST(split_part(s, '|', 2) AS BIGINT) IS NOT NULL THEN 'header'
+         WHEN regexp_full_match(s, '[0-9]+[ \t]+[0-9]+(\.[0-9]+)?')
+              AND TRY_CAST(regexp_extract(s, '^([0-9]+)', 1) AS BIGINT) IS NOT NULL THEN 'data'
+         ELSE 'bad' END AS kind
+  FROM lines),
+grouped AS (
+  SELECT *, max(CASE WHEN kind = 'header' THEN line_no END)
+              OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hdr_line
+  FROM kinds),
+rated AS (
+  SELECT g.line_no,
+         CAST(split_part(h.s, '|', 1) AS BIGINT) AS user_id,
+         CAST(regexp_extract(g.s, '^([0-9]+)', 1) AS BIGINT) AS item_id,
+         CAST(regexp_extract(g.s, '([0-9]+(\.[0-9]+)?)$', 1) AS DOUBLE) AS score
+  FROM grouped g JOIN grouped h ON h.line_no = g.hdr_line
+  WHERE g.kind = 'data'),
+train AS (
+  SELECT row_number() OVER (ORDER BY line_no) - 1 AS seq, line_no, user_id, item_id, score,
+         score / 10.0 AS r FROM rated),
+split AS (
+  SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(seq AS VARCHAR)), seq) - 1
+              < (count(*) OVER ()) // 10 AS is_validation
+  FROM train)"""
+
+ORACLE_SQL: dict[str, str] = {
+    "link_nodes": """
+SELECT DISTINCT node_id FROM (SELECT src_id AS node_id FROM web_links
+                              UNION ALL SELECT dst_id FROM web_links)""",
+
+    "distinct_links": """
+SELECT src_id, dst_id, count(*) AS copies FROM web_links GROUP BY src_id, dst_id""",
+
+    "node_out_degrees": """
+WITH nodes AS (SELECT src_id AS node_id FROM web_links UNION SELECT dst_id FROM web_links),
+deg AS (SELECT src_id, count(DISTINCT dst_id) AS d FROM web_links GROUP BY src_id)
+SELECT node_id, coalesce(d, 0) AS out_degree,
+       CASE WHEN coalesce(d, 0) > 0 THEN 0.85 / d ELSE 0.0 END AS weight
+FROM nodes LEFT JOIN deg ON deg.src_id = nodes.node_id""",
+
+    "dead_end_nodes": """
+SELECT DISTINCT dst_id AS node_id FROM web_links
+WHERE dst_id NOT IN (SELECT src_id FROM web_links)""",
+
+    "dense_user_ids": f"""
+WITH {VALID_RATINGS}
+SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS idx
+FROM (SELECT DISTINCT user_id FROM valid)""",
+
+    "dense_movie_ids": f"""
+WITH {VALID_RATINGS}
+SELECT movie_id, row_number() OVER (ORDER BY movie_id) - 1 AS idx
+FROM (SELECT DISTINCT movie_id FROM valid)""",
+
+    "temporal_split": f"WITH {SLICES}\nSELECT line_no, pos, slice FROM slices",
+
+    "dataset_check": f"""
+WITH {VALID_RATINGS}
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE movie_id IS NULL) AS null_movie,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+       count(*) FILTER (WHERE rating IS NOT NULL AND CAST(rating AS DOUBLE) NOT IN {STARS}) AS bad_rating,
+       (SELECT count(*) FROM valid) AS valid_rows,
+       (SELECT count(DISTINCT user_id) FROM valid) AS users,
+       (SELECT count(DISTINCT movie_id) FROM valid) AS movies,
+       (SELECT count(*) FROM valid) * 8 // 10 AS base_rows,
+       (SELECT count(*) FROM valid) // 10 AS incremental_rows,
+       (SELECT count(*) FROM valid) - (SELECT count(*) FROM valid) * 8 // 10
+         - (SELECT count(*) FROM valid) // 10 AS test_rows
+FROM movie_ratings""",
+
+    "late_ratings": f"""
+WITH {VALID_RATINGS},
+w AS (SELECT *, max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS newest FROM valid)
+SELECT line_no, user_id, movie_id, ts, newest - ts AS lag_seconds FROM w WHERE ts < newest""",
+
+    "repeated_rating_pairs": f"""
+WITH {VALID_RATINGS},
+per AS (SELECT user_id, movie_id, rating, ts, count(*) AS c FROM valid
+        GROUP BY user_id, movie_id, rating, ts)
+SELECT p.user_id, p.movie_id, sum(c) AS n_rows, sum(c - 1) AS n_exact_repeats,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       (SELECT v.rating FROM valid v WHERE v.user_id = p.user_id AND v.movie_id = p.movie_id
+        ORDER BY v.line_no DESC LIMIT 1) AS last_rating
+FROM per p GROUP BY p.user_id, p.movie_id HAVING sum(c) >= 2""",
+
+    "centered_cells": f"""
+WITH {SLICES},
+base AS (SELECT * FROM slices WHERE slice = 'base'),
+m AS (SELECT avg(rating) AS mu FROM base)
+SELECT user_id, movie_id, count(*) AS n, sum(rating - mu) AS value, any_value(mu) AS mu
+FROM base, m GROUP BY user_id, movie_id""",
+
+    "model_vectors_check": """
+WITH hdr AS (SELECT latent_dim AS dim FROM model_header),
+v AS (SELECT 'user' AS side, user_id AS id, factors FROM user_vectors
+      UNION ALL SELECT 'movie', movie_id, factors FROM movie_vectors)
+SELECT side, id, CAST(len(factors) AS INTEGER) AS width,
+       CAST(len(list_filter(factors, lambda x: isnan(x) OR isinf(x))) AS INTEGER) AS non_finite
+FROM v, hdr
+WHERE len(factors) <> dim OR len(list_filter(factors, lambda x: isnan(x) OR isinf(x))) > 0""",
+
+    "mean_fallback_scores": f"WITH {MODEL}\nSELECT * FROM test_scored",
+
+    "base_model_test_rmse": f"""
+WITH {MODEL}
+SELECT count(*) AS n_test, count(*) FILTER (WHERE NOT known) AS unknown_rows,
+       sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse
+FROM test_scored""",
+
+    "known_id_ratings": f"""
+WITH {MODEL}
+SELECT line_no, user_id, movie_id, rating FROM incr_known""",
+
+    "damped_biases": f"""
+WITH {MODEL}
+SELECT 'user' AS side, user_id AS id, count(*) AS n, sum(rating - mu) AS resid_sum,
+       0.87 * sum(rating - mu) / (count(*) + 60) AS bias
+FROM incr_known, hdr GROUP BY user_id
+UNION ALL
+SELECT 'movie', movie_id, count(*), sum(rating - mu), 0.95 * sum(rating - mu) / (count(*) + 5)
+FROM incr_known, hdr GROUP BY movie_id""",
+
+    "factor_spectrum": """
+WITH hdr AS (SELECT latent_dim AS dim FROM model_header),
+good AS (SELECT factors FROM user_vectors, hdr
+         WHERE len(factors) = dim AND len(list_filter(factors, lambda x: isnan(x) OR isinf(x))) = 0),
+e AS (SELECT CAST(k AS INTEGER) AS component, sum(CAST(factors[k] AS DOUBLE) ^ 2) AS sigma
+      FROM good, hdr, range(1, dim + 1) t(k) GROUP BY k),
+s AS (SELECT component, sigma, sigma / sum(sigma) OVER () AS share FROM e)
+SELECT component, sigma, share,
+       sum(share) OVER (ORDER BY component ROWS UNBOUNDED PRECEDING) AS cum_share FROM s""",
+
+    "holdout_split": f"""
+WITH {GRADED}
+SELECT seq, user_id, item_id, score, is_validation FROM split""",
+
+    "train_lines_ingest": f"""
+WITH {GRADED}
+SELECT seq, line_no, user_id, item_id, score FROM train""",
+
+    "shrinkage_biases": f"""
+WITH {GRADED},
+m AS (SELECT avg(r) AS mu, count(*) AS n FROM train),
+bi AS (SELECT item_id, count(*) AS n, sum(r - mu) / (25 + count(*)) AS b FROM train, m
+       GROUP BY item_id),
+bu AS (SELECT t.user_id, count(*) AS n, sum(t.r - m.mu - bi.b) / (10 + count(*)) AS b
+       FROM train t JOIN bi USING (item_id), m GROUP BY t.user_id)
+SELECT 'item' AS side, item_id AS id, n, b AS bias FROM bi
+UNION ALL SELECT 'user', user_id, n, b FROM bu
+UNION ALL SELECT 'mean', NULL, n, mu FROM m""",
+
+    "global_mean_holdout": f"""
+WITH {GRADED},
+m AS (SELECT 10 * avg(r) AS mu, count(*) AS n_train FROM split WHERE NOT is_validation)
+SELECT mu, sqrt(avg((mu - score) ^ 2)) AS rmse, any_value(n_train) AS n_train, count(*) AS n_val
+FROM split, m WHERE is_validation GROUP BY mu""",
+
+    "user_mean_holdout": f"""
+WITH {GRADED},
+tr AS (SELECT * FROM split WHERE NOT is_validation),
+um AS (SELECT user_id, avg(score) AS m FROM tr GROUP BY user_id),
+g AS (SELECT avg(score) AS m FROM tr)
+SELECT sqrt(avg((coalesce(um.m, g.m) - score) ^ 2)) AS rmse, count(*) AS n_val,
+       count(*) FILTER (WHERE um.m IS NULL) AS cold_rows
+FROM split v LEFT JOIN um USING (user_id), g WHERE v.is_validation""",
+
+    "bias_holdout_rmse": f"""
+WITH {GRADED},
+tr AS (SELECT * FROM split WHERE NOT is_validation),
+m AS (SELECT avg(r) AS mu FROM tr),
+bi AS (SELECT item_id, sum(r - mu) / (25 + count(*)) AS b FROM tr, m GROUP BY item_id),
+bu AS (SELECT t.user_id, sum(t.r - m.mu - bi.b) / (10 + count(*)) AS b
+       FROM tr t JOIN bi USING (item_id), m GROUP BY t.user_id),
+p AS (SELECT v.score, greatest(10.0, least(100.0, 10 * (m.mu + coalesce(bu.b, 0) + coalesce(bi.b, 0))))
+             AS pred
+      FROM split v CROSS JOIN m LEFT JOIN bu USING (user_id) LEFT JOIN bi USING (item_id)
+      WHERE v.is_validation)
+SELECT sqrt(avg((pred - score) ^ 2)) AS rmse, count(*) AS n_val FROM p""",
+
+    "score_summary": f"""
+WITH {GRADED}, {VALID_RATINGS},
+src AS (SELECT 'scores' AS source, score AS v FROM train
+        UNION ALL SELECT 'stars', rating FROM valid),
+modes AS (SELECT source, v, count(*) AS c FROM src GROUP BY source, v)
+SELECT source, count(*) AS n, avg(v) AS mean, stddev_pop(v) AS stddev, min(v) AS min,
+       max(v) AS max,
+       (SELECT v FROM modes m WHERE m.source = src.source ORDER BY c DESC, v LIMIT 1) AS mode
+FROM src GROUP BY source""",
+
+    "pagerank_one_round": """
+WITH e AS (SELECT DISTINCT src_id, dst_id FROM web_links),
+nodes AS (SELECT src_id AS id FROM e UNION SELECT dst_id FROM e),
+deg AS (SELECT src_id, count(*) AS d FROM e GROUP BY src_id),
+n AS (SELECT count(*) AS n FROM nodes),
+dead AS (SELECT count(*) AS k FROM nodes WHERE id NOT IN (SELECT src_id FROM deg)),
+contrib AS (SELECT e.dst_id AS id, sum(0.85 * (1.0 / n) / d) AS c
+            FROM e JOIN deg USING (src_id), n GROUP BY e.dst_id),
+x AS (SELECT nodes.id, 0.15 / n + 0.85 * (k * 1.0 / n) / n + coalesce(c, 0) AS x
+      FROM nodes CROSS JOIN n CROSS JOIN dead LEFT JOIN contrib USING (id)),
+nx AS (SELECT id, x / sum(x) OVER () AS r FROM x)
+SELECT id AS node_id, r AS rank, sum(abs(r - 1.0 / n)) OVER () AS residual FROM nx, n""",
+}
