@@ -216,10 +216,23 @@ def minibatch_update(model: FactorModel, rows: DataFrame, lr: float = MINI_LR,
     """All factors, no biases.  Every row of a chunk reads the chunk-start
     vectors; each id adds the sum of its rows' steps at the chunk's end.
 
-    One distributed round per chunk: join the chunk to both vector tables,
-    compute the steps as array expressions, sum them per id and add them.
-    Only vectors of ids that occur in the rows are carried between chunks.
-    """
+    Rows that fit one block run in one vectorised task; larger inputs run
+    one distributed round per chunk (:func:`minibatch_rounds`).  Both give
+    the same model."""
+    rows = materialize(rows.select("pos", "user_id", "movie_id", "rating"))
+    if block_count(rows.count()) > 1:
+        return minibatch_rounds(model, rows, lr, reg, clip, chunk)
+    rule = StepRule(lr, reg, clip, chunk=chunk, combine="sum")
+    return ordered_factor_update(replicate(model, 1), rows, {0: rule}, {0: model.dim}, None, 1).one(0)
+
+
+def minibatch_rounds(model: FactorModel, rows: DataFrame, lr: float = MINI_LR,
+                     reg: float = MINI_REG, clip: float = MINI_CLIP,
+                     chunk: int = MINI_CHUNK) -> FactorModel:
+    """The minibatch rule as one distributed round per chunk: join the chunk
+    to both vector tables, compute the steps as array expressions, sum them
+    per id and add them.  Only vectors of ids that occur in the rows are
+    carried between chunks."""
     ch = _chunked(rows, chunk)
     n_chunks = int(ch.agg(F.max("chunk")).first()[0] or -1) + 1
     users = materialize(model.users.join(ch.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
@@ -273,9 +286,26 @@ def last_wins_update(model: FactorModel, rows: DataFrame, biases: DataFrame,
                      clip: float = HEAD_CLIP, chunk: int = LAST_CHUNK) -> FactorModel:
     """Head factors from chunk-start snapshots: every row of a chunk computes
     a new head for its user and movie from the chunk-start values, and an id
-    keeps the one of its last row in the chunk (``max_by`` over ``pos``).
-    ``biases`` (``side, id, bias``) are fixed in the error and kept in the
-    model."""
+    keeps the one of its last row in the chunk.  ``biases`` (``side, id,
+    bias``) are fixed in the error and kept in the model.  Rows that fit one
+    block run in one vectorised task, larger inputs as distributed chunk
+    rounds (:func:`last_wins_rounds`); both give the same model."""
+    rows = materialize(rows.select("pos", "user_id", "movie_id", "rating"))
+    if block_count(rows.count()) > 1:
+        return last_wins_rounds(model, rows, biases, head, lr, reg, clip, chunk)
+    vm = replicate(model, 1)
+    b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
+    rule = StepRule(lr, reg, clip, chunk=chunk, combine="last")
+    vm = ordered_factor_update(vm, rows, {0: rule}, {0: min(head, model.dim)}, b, 1)
+    return VariantModel(materialize(set_biases(vm.users, b, "user")),
+                        materialize(set_biases(vm.movies, b, "movie")), model.mu, model.dim, [0]).one(0)
+
+
+def last_wins_rounds(model: FactorModel, rows: DataFrame, biases: DataFrame,
+                     head: int = HEAD, lr: float = HEAD_LR, reg: float = HEAD_REG,
+                     clip: float = HEAD_CLIP, chunk: int = LAST_CHUNK) -> FactorModel:
+    """The last-wins rule as one distributed round per chunk, the winning
+    row of an id picked by ``max_by`` over ``pos``."""
     h = min(head, model.dim)
     ch = _chunked(rows, chunk)
     n_chunks = int(ch.agg(F.max("chunk")).first()[0] or -1) + 1

@@ -49,13 +49,18 @@ ROWS_PER_BLOCK = 2_000_000
 class StepRule:
     """Settings of one variant: learning rate, regularisation, error clip
     (``None`` for none), whether biases are learned, and passes over the
-    rows (each pass in the rows' order)."""
+    rows (each pass in the rows' order).  With ``chunk``, consecutive runs
+    of that many rows all read the values from the start of their run, and
+    an id with several rows in a run adds their steps (``combine='sum'``)
+    or keeps its last row's result (``'last'``)."""
 
     lr: float
     reg: float
     clip: float | None = None
     learn_bias: bool = False
     passes: int = 1
+    chunk: int | None = None     # rows per snapshot chunk; None for sequential steps
+    combine: str = "sum"         # chunk rule for an id with several rows: 'sum' or 'last'
 
 
 def levels(u: np.ndarray, i: np.ndarray) -> np.ndarray:
@@ -101,6 +106,35 @@ def run_pass(P: np.ndarray, Q: np.ndarray, bu: np.ndarray, bi: np.ndarray,
     return sse, len(u)
 
 
+def _last_of_each(ids: np.ndarray) -> np.ndarray:
+    """Positions of the last occurrence of each distinct value."""
+    _, first_from_end = np.unique(ids[::-1], return_index=True)
+    return len(ids) - 1 - first_from_end
+
+
+def run_chunks(P: np.ndarray, Q: np.ndarray, u: np.ndarray, i: np.ndarray, t: np.ndarray,
+               rule: StepRule) -> tuple[float, int]:
+    """Snapshot steps in chunks of ``rule.chunk`` consecutive rows, in place."""
+    sse = 0.0
+    for start in range(0, len(u), rule.chunk):
+        a, b = u[start:start + rule.chunk], i[start:start + rule.chunk]
+        p, q = P[a], Q[b]
+        e = t[start:start + rule.chunk] - np.einsum("ij,ij->i", p, q)
+        sse += float(np.dot(e, e))
+        if rule.clip is not None:
+            e = np.clip(e, -rule.clip, rule.clip)
+        dp = rule.lr * (e[:, None] * q - rule.reg * p)
+        dq = rule.lr * (e[:, None] * p - rule.reg * q)
+        if rule.combine == "sum":
+            np.add.at(P, a, dp)
+            np.add.at(Q, b, dq)
+        else:
+            la, lb = _last_of_each(a), _last_of_each(b)
+            P[a[la]] = p[la] + dp[la]
+            Q[b[lb]] = q[lb] + dq[lb]
+    return sse, len(u)
+
+
 def _stack(vecs: pd.Series) -> np.ndarray:
     if len(vecs) == 0:
         return np.zeros((0, 0))
@@ -126,7 +160,10 @@ def _kernel(rules: dict[int, StepRule]):
         t = rows["t"].to_numpy(dtype=np.float64)
         sse, n = 0.0, 0
         for _ in range(rule.passes):
-            s, c = run_pass(P, Q, bu, bi, u, i, t, rule)
+            if rule.chunk:
+                s, c = run_chunks(P, Q, u, i, t, rule)
+            else:
+                s, c = run_pass(P, Q, bu, bi, u, i, t, rule)
             sse, n = sse + s, n + c
         out = pd.DataFrame({
             "variant": variant,

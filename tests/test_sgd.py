@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.incremental import (
-    HeadVariant, head_update, last_wins_update, minibatch_update, replay_update,
+    HeadVariant, head_update, last_wins_rounds, last_wins_update, minibatch_rounds, minibatch_update,
+    replay_update,
 )
 from strata.operators.models import FactorModel
 from strata.operators.sgd import StepRule, levels, run_pass, sgd_epoch
@@ -149,11 +150,12 @@ def test_minibatch_and_last_wins_match_definition(spark):
             U[k] = U[k] + d
         for k, d in dM.items():
             M[k] = M[k] + d
-    GU, GM = _dense(minibatch_update(model, df, chunk=7))
-    for k in U:
-        np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
-    for k in M:
-        np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
+    for fn in (minibatch_update, minibatch_rounds):
+        GU, GM = _dense(fn(model, df, chunk=7))
+        for k in U:
+            np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
+        for k in M:
+            np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
     # last wins: chunks of 10, head 3, zero biases
     zero = spark.createDataFrame([], "side string, id long, bias double")
     U, M = {k: v.copy() for k, v in U0.items()}, {k: v.copy() for k, v in M0.items()}
@@ -168,9 +170,12 @@ def test_minibatch_and_last_wins_match_definition(spark):
             U[k] = np.concatenate([v, U[k][3:]])
         for k, v in nM.items():
             M[k] = np.concatenate([v, M[k][3:]])
-    GU, GM = _dense(last_wins_update(model, df, zero, head=3, chunk=10))
-    for k in U:
-        np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
+    for fn in (last_wins_update, last_wins_rounds):
+        GU, GM = _dense(fn(model, df, zero, head=3, chunk=10))
+        for k in U:
+            np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
+        for k in M:
+            np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
 
 
 def test_replay_runs_two_passes_without_clip(spark):
