@@ -19,7 +19,7 @@ from strata.sources.ratings import STAR_VALUES, ingest_ratings
 from strata.sources.tables import read_table
 
 # relative standard deviation of the distinct-count sketches
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.01
 # rank accuracy of approximate quantiles: relative error 1 / accuracy
 QUANTILE_ACCURACY = 10_000
 
