@@ -107,3 +107,23 @@ def test_grouped_request_lines(spark):
     got = [(r["seq"], r["group_seq"], r["user_id"], r["item_id"], r["declared_count"])
            for r in request_pairs(g).orderBy("seq").collect()]
     assert got == [(0, 0, 9, 11, 2), (1, 0, 9, 12, 2), (2, 0, 9, 13, 2)]
+
+
+def _single_part(root, job, name):
+    import glob
+    files = glob.glob(f"{root}/{job}/*/{name}/part-*")
+    assert len(files) == 1
+    return open(files[0], newline="").read()
+
+
+def test_report_files_are_single_ordered_files(spark, small):
+    from strata.plans import graded_jobs, graph_jobs
+    from strata.session import work_root
+    root = work_root(spark).replace("file:", "")
+    lines = [r["line"] for r in graded_jobs.grouped_predictions_file(spark, small).orderBy("line_no").collect()]
+    text = _single_part(root, "grouped_predictions_file", "predictions.txt")
+    assert "\r" not in text and text.endswith("\n")
+    assert text.split("\n")[:-1] == lines
+    assert lines[0].count("|") == 1
+    top = [r["line"] for r in graph_jobs.pagerank_link_file(spark, small).orderBy("pos").collect()]
+    assert _single_part(root, "pagerank_link_file", "top_ranks.txt").split("\n")[:-1] == top
