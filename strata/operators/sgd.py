@@ -52,7 +52,9 @@ class StepRule:
     rows (each pass in the rows' order).  With ``chunk``, consecutive runs
     of that many rows all read the values from the start of their run, and
     an id with several rows in a run adds their steps (``combine='sum'``)
-    or keeps its last row's result (``'last'``)."""
+    or keeps its last row's result (``'last'``).  With ``shuffle_seed``,
+    each epoch visits the rows in a permutation seeded by the seed, the
+    epoch number and the block; ``epochs`` epochs run inside the task."""
 
     lr: float
     reg: float
@@ -61,6 +63,9 @@ class StepRule:
     passes: int = 1
     chunk: int | None = None     # rows per snapshot chunk; None for sequential steps
     combine: str = "sum"         # chunk rule for an id with several rows: 'sum' or 'last'
+    shuffle_seed: int | None = None   # reshuffle the rows of every epoch with this seed
+    epochs: int = 1              # epochs run inside one task
+    first_epoch: int = 1         # number of the first of those epochs (seeds the shuffle)
 
 
 def levels(u: np.ndarray, i: np.ndarray) -> np.ndarray:
@@ -158,19 +163,29 @@ def _kernel(rules: dict[int, StepRule]):
         if (u < 0).any() or (i < 0).any():
             raise ValueError("a rating refers to a vector that was not sent to its block")
         t = rows["t"].to_numpy(dtype=np.float64)
-        sse, n = 0.0, 0
-        for _ in range(rule.passes):
-            if rule.chunk:
-                s, c = run_chunks(P, Q, u, i, t, rule)
+        blk = int(rows["blk"].iloc[0]) if len(rows) else 0
+        stats = []
+        for ep in range(rule.first_epoch, rule.first_epoch + rule.epochs):
+            if rule.shuffle_seed is not None:
+                perm = np.random.default_rng([rule.shuffle_seed, ep, blk]).permutation(len(t))
+                uu, ii, tt = u[perm], i[perm], t[perm]
             else:
-                s, c = run_pass(P, Q, bu, bi, u, i, t, rule)
-            sse, n = sse + s, n + c
+                uu, ii, tt = u, i, t
+            sse, n = 0.0, 0
+            for _ in range(rule.passes):
+                if rule.chunk:
+                    s, c = run_chunks(P, Q, uu, ii, tt, rule)
+                else:
+                    s, c = run_pass(P, Q, bu, bi, uu, ii, tt, rule)
+                sse, n = sse + s, n + c
+            stats.append((ep, n, sse))
         out = pd.DataFrame({
             "variant": variant,
-            "side": ["user"] * len(users) + ["item"] * len(items) + [STATS_SIDE],
-            "id": np.concatenate([users["id"].to_numpy(), items["id"].to_numpy(), [n]]).astype(np.int64),
-            "bias": np.concatenate([bu, bi, [sse]]),
-            "vec": list(P) + list(Q) + [np.zeros(0)],
+            "side": ["user"] * len(users) + ["item"] * len(items) + [STATS_SIDE] * len(stats),
+            "id": np.concatenate([users["id"].to_numpy(), items["id"].to_numpy(),
+                                  [n for _, n, _ in stats]]).astype(np.int64),
+            "bias": np.concatenate([bu, bi, [e for _, _, e in stats]]),
+            "vec": list(P) + list(Q) + [np.array([float(ep)]) for ep, _, _ in stats],
         })
         return out
     return run
@@ -187,8 +202,8 @@ def sgd_epoch(rows: DataFrame, vectors: DataFrame, rules: dict[int, StepRule],
     ``rows``: ``variant, ord, uid, iid, t`` (``ord`` orders the steps);
     ``vectors``: ``variant, side ('user'|'item'), id, bias, vec`` with a row
     for every id the rows use.  Returns the vectors after the epoch (only
-    ids present in ``vectors``) and one stats row per task (``variant, n,
-    sse``).  Each stratum's result goes through ``cut``: by default a
+    ids present in ``vectors``) and one stats row per task and epoch
+    (``variant, epoch, n, sse``).  Each stratum's result goes through ``cut``: by default a
     reliable checkpoint, which also cuts the lineage between strata; a
     caller that checkpoints every few epochs passes a persist instead.
     """
@@ -210,7 +225,8 @@ def sgd_epoch(rows: DataFrame, vectors: DataFrame, rules: dict[int, StepRule],
                 .cogroup(v.groupBy("variant", "blk"))
                 .applyInPandas(_kernel(rules), VECTOR_SCHEMA))
         stats.append(out.filter(F.col("side") == STATS_SIDE)
-                        .select("variant", F.col("id").alias("n"), F.col("bias").alias("sse")))
+                        .select("variant", F.element_at("vec", 1).cast("int").alias("epoch"),
+                                F.col("id").alias("n"), F.col("bias").alias("sse")))
         vectors = out.filter(F.col("side") != STATS_SIDE)
     all_stats = stats[0]
     for st in stats[1:]:
