@@ -147,12 +147,14 @@ def _touched(vm: VariantModel, rows: DataFrame, heads: dict[int, int]) -> DataFr
 
 def ordered_factor_update(vm: VariantModel, rows: DataFrame, rules: dict[int, StepRule],
                           heads: dict[int, int], biases: DataFrame | None,
-                          blocks: int | None = None) -> VariantModel:
+                          blocks: int | None = None, cut=materialize) -> VariantModel:
     """Run ordered SGD passes (per variant ``rules``) over the first
     ``heads[variant]`` factors, with ``biases`` fixed inside the target, and
     merge the new heads back.  ``blocks`` defaults to one block per
     :data:`strata.operators.sgd.ROWS_PER_BLOCK` rows, which keeps the exact
-    arrival order whenever the rows fit one block."""
+    arrival order whenever the rows fit one block.  ``cut`` ends the
+    lineage of the merged tables (a caller that writes the model right away
+    passes the identity)."""
     active = [v for v in vm.variants if v in rules]
     rows = materialize(rows.select("pos", "user_id", "movie_id", "rating"))
     if blocks is None:
@@ -163,7 +165,7 @@ def ordered_factor_update(vm: VariantModel, rows: DataFrame, rules: dict[int, St
     upd = new.select("variant", "side", "id", F.col("vec").alias("head"))
     users = merge_heads(vm.users, upd.filter(F.col("side") == "user"))
     movies = merge_heads(vm.movies, upd.filter(F.col("side") == "item"))
-    return VariantModel(materialize(users), materialize(movies), vm.mu, vm.dim, vm.variants)
+    return VariantModel(cut(users), cut(movies), vm.mu, vm.dim, vm.variants)
 
 
 def head_update(model: FactorModel, rows: DataFrame, variants: list[HeadVariant],
@@ -341,14 +343,15 @@ def last_wins_rounds(model: FactorModel, rows: DataFrame, biases: DataFrame,
 
 
 def head_pass(model: FactorModel, rows: DataFrame, biases: DataFrame,
-              variant: HeadVariant = HeadVariant(), blocks: int | None = None) -> FactorModel:
+              variant: HeadVariant = HeadVariant(), blocks: int | None = None,
+              cut=materialize) -> FactorModel:
     """One ordered head pass over ``rows`` with the given ``biases``
     (``side, id, bias``) fixed in the error; the model keeps those biases
-    (ids without one get 0)."""
+    (ids without one get 0).  ``cut`` as in :func:`ordered_factor_update`."""
     vm = replicate(model, 1)
     b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
     vm = ordered_factor_update(vm, rows, {0: StepRule(variant.lr, variant.reg, variant.clip)},
-                               {0: min(variant.head, model.dim)}, b, blocks)
-    return VariantModel(materialize(set_biases(vm.users, b, "user")),
-                        materialize(set_biases(vm.movies, b, "movie")),
+                               {0: min(variant.head, model.dim)}, b, blocks, cut)
+    return VariantModel(cut(set_biases(vm.users, b, "user")),
+                        cut(set_biases(vm.movies, b, "movie")),
                         vm.mu, vm.dim, vm.variants).one(0)
