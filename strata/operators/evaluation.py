@@ -44,8 +44,11 @@ def exact_percentiles(values: DataFrame, col: str, pcts: list[int],
     are picked out by a join, so no group is ever gathered in one task.
     """
     keys = [group] if group else []
-    pos = global_position(values.select(*keys, F.col(col).cast("double").alias("_v")),
-                          keys + ["_v"], "_pos")
+    # a unique tie-breaker lets the range partitioner split a value shared by
+    # many rows; the value at each position does not depend on it
+    pos = global_position(values.select(*keys, F.col(col).cast("double").alias("_v"),
+                                        F.monotonically_increasing_id().alias("_tie")),
+                          keys + ["_v", "_tie"], "_pos")
     stats = pos.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     pct_arr = F.array(*[F.lit(int(p)) for p in pcts])
     targets = (stats.select(*keys, "_start", "_n", F.explode(pct_arr).alias("pct"))
