@@ -110,3 +110,15 @@ def max_before(df: DataFrame, order_col: str, value: str, out: str,
                   .join(F.broadcast(carry), "_pid", "left")
                   .withColumn(out, F.greatest("_local", "_carry"))
                   .drop("_pid", "_local", "_carry"))
+
+
+def encode(df: DataFrame, dictionary: DataFrame, id_col: str, out: str = "idx") -> DataFrame:
+    """Add the dense index of ``id_col`` from a dictionary made by
+    :func:`dense_ids` (``id_col, idx``); ids missing from it get NULL."""
+    return df.join(dictionary.select(id_col, F.col("idx").alias(out)), id_col, "left")
+
+
+def decode(df: DataFrame, dictionary: DataFrame, idx_col: str, id_col: str) -> DataFrame:
+    """Replace the dense index ``idx_col`` by the original id."""
+    d = dictionary.select(F.col("idx").alias(idx_col), id_col)
+    return df.join(d, idx_col, "left").drop(idx_col)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.ordering import global_position
+
 # the half-star grid of valid ratings: 0.5, 1.0, ..., 5.0
 STAR_VALUES = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
@@ -53,3 +55,23 @@ def ingest_ratings(raw: DataFrame, out_dir: str) -> DataFrame:
     clean_rating_table(raw).write.mode("error").parquet(f"{out_dir}/clean")
     quarantined_ratings(raw).write.mode("error").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/clean")
+
+
+# column layout of a ratings CSV export: userId, movieId, rating, timestamp
+CSV_SCHEMA = "userId long, movieId long, rating float, timestamp long"
+
+
+def read_ratings_csv(spark, path: str) -> DataFrame:
+    """A ratings CSV export (header ``userId,movieId,rating,timestamp``) as
+    the rating table ``line_no, user_id, movie_id, rating, ts``, with the
+    declared schema (never inferred).  ``line_no`` is the row's place in
+    file order: file name, then byte offset within the file."""
+    raw = (spark.read.schema(CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
+                .csv(path)
+                .withColumn("_file", F.col("_metadata.file_path"))
+                .withColumn("_start", F.col("_metadata.file_block_start"))
+                .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = global_position(raw, ["_file", "_start", "_mid"], "line_no")
+    return ordered.select("line_no", F.col("userId").alias("user_id"),
+                          F.col("movieId").alias("movie_id"), "rating",
+                          F.col("timestamp").alias("ts"))

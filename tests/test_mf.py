@@ -57,3 +57,12 @@ def test_initial_factors_are_seeded_normals(spark):
     again = mf.initial_factors(ids, rank=50, std=0.1, seed=42).filter("side = 'user'").orderBy("id").first()
     first = f.filter("side = 'user'").orderBy("id").first()
     assert again["factors"] == first["factors"]
+
+
+def test_estimator_fits_and_scores(spark):
+    from strata.operators.recommender import BiasedMF
+    train = _ratings(spark)
+    model = BiasedMF(rank=3, maxIter=2).fit(train.select("user_id", "item_id", "score"))
+    out = model.transform(_ratings(spark, 20, 11).select("user_id", "item_id", "score")).collect()
+    assert len(out) == 20
+    assert all(10.0 <= r["prediction"] <= 100.0 for r in out)
