@@ -75,6 +75,7 @@ def test_top_ranked_and_report_lines(spark):
 
 
 def test_link_lines(spark):
+    # malformed lines made up for the test
     lines = [(1, " 12\t-34 \r"), (2, ""), (3, "# comment"), (4, "1 2 3"), (5, "0x1f 2"),
              (6, "99999999999999999999 1"), (7, "-9223372036854775808 9223372036854775807"),
              (8, "5"), (9, "7,8"), (10, "  \t ")]
@@ -86,6 +87,7 @@ def test_link_lines(spark):
     assert all(got[k][0] == "bad" for k in (3, 4, 5, 6, 8, 9))
 
 
+# a grouped file with defects, made up for the test
 GRADED = [(1, "500 70"), (2, "  7|2\r"), (3, "500   80 "), (4, "501\t90\r"), (5, "502 NA"),
           (6, ""), (7, "8|5"), (8, "500 10"), (9, "7|1"), (10, "500 100")]
 
@@ -102,6 +104,7 @@ def test_grouped_graded_lines(spark):
 
 
 def test_grouped_request_lines(spark):
+    # request lines with defects, made up for the test
     lines = [(1, "9|2"), (2, "11"), (3, "12\r"), (4, "13 "), (5, "x"), (6, "4|0"), (7, "5|1")]
     g = read_request_lines(spark.createDataFrame(lines, "line_no long, line string"))
     got = [(r["seq"], r["group_seq"], r["user_id"], r["item_id"], r["declared_count"])
