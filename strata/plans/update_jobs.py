@@ -222,3 +222,28 @@ def update_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         out.append((name, base, r, base - r, math.isfinite(r) and r <= base - 0.001))
     return records(spark, [("variant", "string"), ("rmse_base", "double"), ("rmse", "double"),
                            ("improvement", "double"), ("valid", "boolean")], out)
+
+
+# grid of the damped-bias constants: user scale and shrink, movie scale and shrink
+USER_SCALES = [0.8, 0.87, 1.0]
+USER_SHRINK_GRID = [30.0, 60.0, 120.0]
+MOVIE_SCALES = [0.9, 0.95, 1.0]
+MOVIE_SHRINK_GRID = [2.0, 5.0, 10.0]
+
+
+def bias_constant_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of the bias-only update for every combination of the four
+    damping constants (user scale and shrink, movie scale and shrink), all
+    scored side by side in one job; flags the best cell and those within
+    0.0005 of it."""
+    inp = stored_model_inputs(spark, data_dir)
+    cells = [(us, ush, ms, msh) for us in USER_SCALES for ush in USER_SHRINK_GRID
+             for ms in MOVIE_SCALES for msh in MOVIE_SHRINK_GRID]
+    variants = [HeadVariant(user_damping=(us, ush), movie_damping=(ms, msh), factors=False)
+                for us, ush, ms, msh in cells]
+    rm = variant_rmse(inp, head_update(inp.model, _rows(inp), variants))
+    flags = _flags([(c, rm[v]) for v, c in enumerate(cells)])
+    return records(spark, [("user_scale", "double"), ("user_shrink", "double"),
+                           ("movie_scale", "double"), ("movie_shrink", "double"),
+                           ("rmse", "double"), ("is_best", "boolean"), ("near_best", "boolean")],
+                   [(*c, r, b, nb) for c, r, b, nb in flags])
