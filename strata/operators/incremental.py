@@ -83,19 +83,20 @@ def damped_variant_biases(rows: DataFrame, mu: float, variants: list[HeadVariant
     sums = (residual_sums(rows, mu, "user_id").withColumn("side", F.lit("user"))
             .unionByName(residual_sums(rows, mu, "movie_id").withColumn("side", F.lit("movie"))))
     sums = materialize(sums)
-    out = None
-    for v, hv in enumerate(variants):
-        if not hv.biases:
-            continue
-        (us, ush), (ms, msh) = hv.user_damping, hv.movie_damping
-        scale = F.when(F.col("side") == "user", F.lit(us)).otherwise(F.lit(ms))
-        shrink = F.when(F.col("side") == "user", F.lit(ush)).otherwise(F.lit(msh))
-        b = sums.select(F.lit(v).alias("variant"), "side", "id",
-                        (scale * F.col("resid_sum") / (F.col("n") + shrink)).alias("bias"))
-        out = b if out is None else out.unionByName(b)
-    if out is None:
-        out = sums.limit(0).select(F.lit(0).alias("variant"), "side", "id", F.lit(0.0).alias("bias"))
-    return out
+    consts = [F.struct(F.lit(v).alias("variant"), F.lit(float(hv.user_damping[0])).alias("us"),
+                       F.lit(float(hv.user_damping[1])).alias("ush"),
+                       F.lit(float(hv.movie_damping[0])).alias("ms"),
+                       F.lit(float(hv.movie_damping[1])).alias("msh"))
+              for v, hv in enumerate(variants) if hv.biases]
+    if not consts:
+        return sums.limit(0).select(F.lit(0).alias("variant"), "side", "id", F.lit(0.0).alias("bias"))
+    # one row per id and variant, the variant's constants carried as a struct
+    x = sums.select("side", "id", "n", "resid_sum", F.explode(F.array(*consts)).alias("c"))
+    user = F.col("side") == "user"
+    scale = F.when(user, F.col("c.us")).otherwise(F.col("c.ms"))
+    shrink = F.when(user, F.col("c.ush")).otherwise(F.col("c.msh"))
+    return x.select(F.col("c.variant").alias("variant"), "side", "id",
+                    (scale * F.col("resid_sum") / (F.col("n") + shrink)).alias("bias"))
 
 
 def merge_heads(vectors: DataFrame, updates: DataFrame) -> DataFrame:
