@@ -54,7 +54,10 @@ class StepRule:
     an id with several rows in a run adds their steps (``combine='sum'``)
     or keeps its last row's result (``'last'``).  With ``shuffle_seed``,
     each epoch visits the rows in a permutation seeded by the seed, the
-    epoch number and the block; ``epochs`` epochs run inside the task."""
+    epoch number and the block; ``epochs`` epochs run inside the task.
+    With ``val_mu``, rows of kind 1 are validation rows scored after every
+    epoch, and with ``patience`` the task stops early and returns the
+    vectors of its best epoch (this needs every vector in one task)."""
 
     lr: float
     reg: float
@@ -66,6 +69,14 @@ class StepRule:
     shuffle_seed: int | None = None   # reshuffle the rows of every epoch with this seed
     epochs: int = 1              # epochs run inside one task
     first_epoch: int = 1         # number of the first of those epochs (seeds the shuffle)
+    # validation inside the task, for rows of kind 1: prediction is
+    # clip(scale * (mu + b_u + b_i + p.q), lo, hi) and t holds the observed score
+    val_mu: float | None = None
+    val_scale: float = 1.0
+    val_lo: float = float("-inf")
+    val_hi: float = float("inf")
+    patience: int = 0            # stop after this many epochs without improvement (0: never)
+    min_delta: float = 1e-4
 
 
 def levels(u: np.ndarray, i: np.ndarray) -> np.ndarray:
@@ -140,6 +151,20 @@ def run_chunks(P: np.ndarray, Q: np.ndarray, u: np.ndarray, i: np.ndarray, t: np
     return sse, len(u)
 
 
+def _validation_sse(P, Q, bu, bi, vu, vi, score, rule: StepRule) -> tuple[float, int]:
+    """Squared error of clipped, rescaled predictions; an id the model has
+    not seen (index -1) adds zero bias and zero factors."""
+    ku, ki = vu >= 0, vi >= 0
+    raw = np.full(len(score), rule.val_mu)
+    raw[ku] += bu[vu[ku]]
+    raw[ki] += bi[vi[ki]]
+    both = ku & ki
+    raw[both] += np.einsum("ij,ij->i", P[vu[both]], Q[vi[both]])
+    pred = np.clip(rule.val_scale * raw, rule.val_lo, rule.val_hi)
+    err = pred - score
+    return float(np.dot(err, err)), len(score)
+
+
 def _stack(vecs: pd.Series) -> np.ndarray:
     if len(vecs) == 0:
         return np.zeros((0, 0))
@@ -158,13 +183,21 @@ def _kernel(rules: dict[int, StepRule]):
         bu = users["bias"].to_numpy(dtype=np.float64).copy()
         bi = items["bias"].to_numpy(dtype=np.float64).copy()
         rows = rows.sort_values("ord", kind="stable")
+        val = None
+        if "kind" in rows.columns:
+            val = rows[rows["kind"] == 1]
+            rows = rows[rows["kind"] == 0]
         u = pd.Index(users["id"]).get_indexer(rows["uid"])
         i = pd.Index(items["id"]).get_indexer(rows["iid"])
         if (u < 0).any() or (i < 0).any():
             raise ValueError("a rating refers to a vector that was not sent to its block")
         t = rows["t"].to_numpy(dtype=np.float64)
         blk = int(rows["blk"].iloc[0]) if len(rows) else 0
-        stats = []
+        if val is not None:
+            vu = pd.Index(users["id"]).get_indexer(val["uid"])
+            vi = pd.Index(items["id"]).get_indexer(val["iid"])
+            vscore = val["t"].to_numpy(dtype=np.float64)
+        stats, best, misses = [], None, 0
         for ep in range(rule.first_epoch, rule.first_epoch + rule.epochs):
             if rule.shuffle_seed is not None:
                 perm = np.random.default_rng([rule.shuffle_seed, ep, blk]).permutation(len(t))
@@ -178,14 +211,27 @@ def _kernel(rules: dict[int, StepRule]):
                 else:
                     s, c = run_pass(P, Q, bu, bi, uu, ii, tt, rule)
                 sse, n = sse + s, n + c
-            stats.append((ep, n, sse))
+            vse, vn = float("nan"), 0
+            if val is not None and rule.val_mu is not None:
+                vse, vn = _validation_sse(P, Q, bu, bi, vu, vi, vscore, rule)
+            stats.append((ep, n, sse, vse, vn))
+            if rule.patience > 0 and val is not None:
+                vr = math.sqrt(vse / vn) if vn else float("nan")
+                if best is None or vr < best[0] - rule.min_delta:
+                    best, misses = (vr, P.copy(), Q.copy(), bu.copy(), bi.copy()), 0
+                else:
+                    misses += 1
+                    if misses >= rule.patience:
+                        break
+        if best is not None:
+            _, P, Q, bu, bi = best
         out = pd.DataFrame({
             "variant": variant,
             "side": ["user"] * len(users) + ["item"] * len(items) + [STATS_SIDE] * len(stats),
             "id": np.concatenate([users["id"].to_numpy(), items["id"].to_numpy(),
-                                  [n for _, n, _ in stats]]).astype(np.int64),
-            "bias": np.concatenate([bu, bi, [e for _, _, e in stats]]),
-            "vec": list(P) + list(Q) + [np.array([float(ep)]) for ep, _, _ in stats],
+                                  [st[1] for st in stats]]).astype(np.int64),
+            "bias": np.concatenate([bu, bi, [st[2] for st in stats]]),
+            "vec": list(P) + list(Q) + [np.array([float(st[0]), st[3], float(st[4])]) for st in stats],
         })
         return out
     return run
@@ -221,12 +267,15 @@ def sgd_epoch(rows: DataFrame, vectors: DataFrame, rules: dict[int, StepRule],
             "blk", F.when(F.col("side") == "user", F.col("_vb"))
                     .otherwise(F.pmod(F.col("_vb") - F.lit(s), F.lit(B)))).drop("_vb")
         out = cut(
-            part.select("variant", "blk", "ord", "uid", "iid", "t").groupBy("variant", "blk")
+            part.select("variant", "blk", "ord", "uid", "iid", "t", *(["kind"] if "kind" in rows.columns else []))
+                .groupBy("variant", "blk")
                 .cogroup(v.groupBy("variant", "blk"))
                 .applyInPandas(_kernel(rules), VECTOR_SCHEMA))
         stats.append(out.filter(F.col("side") == STATS_SIDE)
                         .select("variant", F.element_at("vec", 1).cast("int").alias("epoch"),
-                                F.col("id").alias("n"), F.col("bias").alias("sse")))
+                                F.col("id").alias("n"), F.col("bias").alias("sse"),
+                                F.element_at("vec", 2).alias("val_sse"),
+                                F.element_at("vec", 3).cast("long").alias("val_n")))
         vectors = out.filter(F.col("side") != STATS_SIDE)
     all_stats = stats[0]
     for st in stats[1:]:

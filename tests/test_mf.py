@@ -24,7 +24,7 @@ def test_one_job_equals_job_per_epoch(spark):
     val = _ratings(spark, 40, 9).select("user_id", "item_id", "score")
     s = [mf.MFSettings(rank=4)]
     fast = mf.fit(train, s, 3, val)
-    slow = mf.fit(train, s, 3, val, record_curve=True)
+    slow = mf.fit(train, s, 3, val, record_curve=True, in_task=False)
     a, b = _vectors(fast), _vectors(slow)
     assert a.keys() == b.keys()
     for k in a:
@@ -39,6 +39,15 @@ def test_early_stopping_keeps_best_epoch(spark):
     train = _ratings(spark)
     val = _ratings(spark, 40, 9).select("user_id", "item_id", "score")
     fit = mf.fit(train, [mf.MFSettings(rank=4, lr=0.2)], 30, val, patience=2, min_delta=1e-4)
+    jobs = mf.fit(train, [mf.MFSettings(rank=4, lr=0.2)], 30, val, patience=2, min_delta=1e-4,
+                  in_task=False)
+    assert fit.best_epoch == jobs.best_epoch
+    assert [h[0] for h in fit.history[0]] == [h[0] for h in jobs.history[0]]
+    for (_, a, b), (_, c, d) in zip(fit.history[0], jobs.history[0]):
+        assert abs(a - c) < 1e-9 and abs(b - d) < 1e-9
+    x, y = _vectors(fit), _vectors(jobs)
+    for k in x:
+        np.testing.assert_allclose(x[k][1], y[k][1], rtol=1e-10, atol=1e-12)
     h = fit.history[0]
     best = fit.best_epoch[0]
     improving, best_val = [], float("inf")
