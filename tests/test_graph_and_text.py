@@ -130,3 +130,21 @@ def test_report_files_are_single_ordered_files(spark, small):
     assert lines[0].count("|") == 1
     top = [r["line"] for r in graph_jobs.pagerank_link_file(spark, small).orderBy("pos").collect()]
     assert _single_part(root, "pagerank_link_file", "top_ranks.txt").split("\n")[:-1] == top
+
+
+def test_text_file_lines_keep_file_order(spark, tmp_path):
+    from strata.sources.text_files import read_lines
+    # a grouped file with CRLF endings and blank lines, made up for the test
+    body = "".join(f"{u}|3\r\n{u * 10} 70\r\n\r\n{u * 10 + 1} 80\n{u * 10 + 2} NA\n" for u in range(1, 2001))
+    f = tmp_path / "train.txt"
+    f.write_bytes(body.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = read_lines(spark, str(f)).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = body.split("\n")[:-1]
+    assert [r["line"] for r in lines] == want
+    assert [r["line_no"] for r in lines] == list(range(len(want)))
+    g = read_graded_lines(read_lines(spark, str(f)))
+    assert graded_ratings(g).count() == 4000
