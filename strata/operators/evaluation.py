@@ -60,17 +60,3 @@ def exact_percentiles(values: DataFrame, col: str, pcts: list[int],
     out = targets.join(lo, "_lo").join(hi, "_hi")
     value = F.col("_vlo") + (F.col("_t") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
     return out.select(*keys, F.col("pct").cast("int").alias("pct"), value.alias("value"))
-
-
-def best_flags(df: DataFrame, metric: str, order: list[str], tol: float = 0.0005) -> DataFrame:
-    """Flag the row of minimal ``metric`` (ties by ``order``) as ``is_best``
-    and rows within ``tol`` of it as ``near_best``.  For small result
-    tables (one row per setting)."""
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col(metric).asc_nulls_last(), *[F.col(c) for c in order])
-    allw = Window.partitionBy()
-    return (df.withColumn("_rk", F.row_number().over(w))
-              .withColumn("_best", F.min(metric).over(allw))
-              .withColumn("is_best", F.col("_rk") == 1)
-              .withColumn("near_best", F.col(metric) <= F.col("_best") + F.lit(tol))
-              .drop("_rk", "_best"))

@@ -15,7 +15,7 @@ from strata.operators import graph
 from strata.plans.inputs import web_links
 from strata.plans.report import one_row, records
 from strata.session import materialize, new_run_dir
-from strata.sources.link_text import classify_link_lines, link_edges, link_quarantine
+from strata.sources.link_text import classify_link_lines, ingest_link_lines, link_edges
 from strata.sources.tables import read_table
 from strata.sources.writers import rank_lines, write_ordered_text
 
@@ -96,10 +96,7 @@ def link_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed edges of the raw link export, one per accepted line; malformed
     lines go to a quarantine table next to the edge table."""
     out = new_run_dir(spark, "link_lines_ingest")
-    classified = classify_link_lines(read_table(spark, data_dir, "link_lines"))
-    link_quarantine(classified).write.parquet(f"{out}/quarantine")
-    link_edges(classified).write.parquet(f"{out}/edges")
-    return spark.read.parquet(f"{out}/edges")
+    return ingest_link_lines(read_table(spark, data_dir, "link_lines"), out)
 
 
 def link_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +123,8 @@ def pagerank_link_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw link export (quarantining bad lines), rank the pages and
     write the top 100 as ``id rank`` text lines, 12 significant digits."""
     out = new_run_dir(spark, "pagerank_link_file")
-    classified = classify_link_lines(read_table(spark, data_dir, "link_lines"))
-    link_quarantine(classified).write.parquet(f"{out}/quarantine")
-    link_edges(classified).write.parquet(f"{out}/edges")
-    run = graph.pagerank(spark.read.parquet(f"{out}/edges"), DAMPING, TOLERANCE, MAX_ROUNDS)
+    edges = ingest_link_lines(read_table(spark, data_dir, "link_lines"), out)
+    run = graph.pagerank(edges, DAMPING, TOLERANCE, MAX_ROUNDS)
     _run_report(spark, run).write.json(f"{out}/report")
     top = rank_lines(graph.top_ranked(run.ranks, 100))
     top.write.parquet(f"{out}/top")
