@@ -85,3 +85,64 @@ def test_rating_stream_update_matches_definition(spark, small, batch_size):
         got = model_updates(spark, small, model, batch_size, tempfile.mkdtemp(prefix="replay-"),
                             stream_jobs.stream_update).vectors()
     _compare(got, U, M, bu, bm)
+
+
+def _incremental_known(small):
+    valid, U, M, mu, dim, h = _tables(small)
+    order = valid.sort_values(["ts", "line_no"], kind="stable").reset_index(drop=True)
+    n = len(order)
+    incr = order.iloc[n * 8 // 10: n * 8 // 10 + n // 10]
+    incr = incr[incr.user_id.isin(U.keys()) & incr.movie_id.isin(M.keys())]
+    return incr, U, M, mu, dim
+
+
+def _compare_factors(got, U, M):
+    rows = {(r["side"], r["id"]): np.asarray(r["factors"]) for r in got.collect()}
+    for side, vec in (("user", U), ("movie", M)):
+        for k, v in vec.items():
+            np.testing.assert_allclose(rows[(side, k)], v, rtol=1e-9, atol=1e-9)
+
+
+def test_replay_and_minibatch_jobs_match_definitions(spark, small):
+    incr, U, M, mu, _ = _incremental_known(small)
+    data = list(zip(incr.user_id, incr.movie_id, incr.rating))
+    R, S = {k: v.copy() for k, v in U.items()}, {k: v.copy() for k, v in M.items()}
+    for _ in range(2):
+        for u, m, r in data:
+            p, q = R[u].copy(), S[m].copy()
+            e = r - (mu + p @ q)
+            R[u], S[m] = p + 0.008 * (e * q - 0.04 * p), q + 0.008 * (e * p - 0.04 * q)
+    _compare_factors(update_jobs.replay_update_job(spark, small), R, S)
+    R, S = {k: v.copy() for k, v in U.items()}, {k: v.copy() for k, v in M.items()}
+    for start in range(0, len(data), 5000):
+        dU, dM = {}, {}
+        for u, m, r in data[start:start + 5000]:
+            p, q = R[u], S[m]
+            e = np.clip(r - (mu + p @ q), -5, 5)
+            dU[u] = dU.get(u, 0) + 0.0005 * (e * q - 0.04 * p)
+            dM[m] = dM.get(m, 0) + 0.0005 * (e * p - 0.04 * q)
+        for k, d in dU.items():
+            R[k] = R[k] + d
+        for k, d in dM.items():
+            S[k] = S[k] + d
+    _compare_factors(update_jobs.minibatch_update_job(spark, small), R, S)
+
+
+def test_last_wins_job_matches_definition(spark, small):
+    incr, U, M, mu, dim = _incremental_known(small)
+    res = incr.rating - mu
+    bu = (0.87 * res.groupby(incr.user_id).sum() / (incr.groupby("user_id").size() + 60)).to_dict()
+    bm = (0.95 * res.groupby(incr.movie_id).sum() / (incr.groupby("movie_id").size() + 5)).to_dict()
+    h = min(16, dim)
+    data = list(zip(incr.user_id, incr.movie_id, incr.rating))
+    for start in range(0, len(data), 200_000):
+        nU, nM = {}, {}
+        for u, m, r in data[start:start + 200_000]:
+            p, q = U[u][:h], M[m][:h]
+            e = np.clip(r - (mu + bu[u] + bm[m] + p @ q), -2, 2)
+            nU[u], nM[m] = p + 0.05 * (e * q - 0.002 * p), q + 0.05 * (e * p - 0.002 * q)
+        for k, v in nU.items():
+            U[k] = np.concatenate([v, U[k][h:]])
+        for k, v in nM.items():
+            M[k] = np.concatenate([v, M[k][h:]])
+    _compare(update_jobs.last_wins_update_job(spark, small), U, M, bu, bm)
