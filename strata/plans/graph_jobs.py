@@ -69,7 +69,7 @@ def pagerank_top100(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
     out = new_run_dir(spark, "pagerank_top100")
     run.ranks.write.parquet(f"{out}/ranks")
-    _run_report(spark, run).write.json(f"{out}/report")
+    _run_report(spark, run).coalesce(1).write.json(f"{out}/report")
     return graph.top_ranked(spark.read.parquet(f"{out}/ranks"), 100)
 
 
@@ -125,7 +125,7 @@ def pagerank_link_file(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "pagerank_link_file")
     edges = ingest_link_lines(read_table(spark, data_dir, "link_lines"), out)
     run = graph.pagerank(edges, DAMPING, TOLERANCE, MAX_ROUNDS)
-    _run_report(spark, run).write.json(f"{out}/report")
+    _run_report(spark, run).coalesce(1).write.json(f"{out}/report")
     top = rank_lines(graph.top_ranked(run.ranks, 100))
     top.write.parquet(f"{out}/top")
     top = spark.read.parquet(f"{out}/top")

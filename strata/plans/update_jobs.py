@@ -102,7 +102,7 @@ def incremental_update_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     row = one_row(spark, [("rmse_before", "double"), ("rmse_after", "double"),
                           ("rmse_drop", "double"), ("valid", "boolean")],
                   [g["rmse_before"], g["rmse_after"], g["rmse_drop"], g["valid"]])
-    row.write.json(f"{root}/result")
+    row.coalesce(1).write.json(f"{root}/result")
     return row
 
 
