@@ -131,3 +131,38 @@ def pagerank_link_file(spark: SparkSession, data_dir: str) -> DataFrame:
     top = spark.read.parquet(f"{out}/top")
     write_ordered_text(top, "pos", f"{out}/top_ranks.txt")
     return top.select("pos", "node_id", "rank", "line")
+
+
+# Reference SQL (DuckDB, over views named like the input tables) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+LINK_NODES_SQL = """
+SELECT DISTINCT node_id FROM (SELECT src_id AS node_id FROM web_links
+                              UNION ALL SELECT dst_id FROM web_links)"""
+
+DISTINCT_LINKS_SQL = """
+SELECT src_id, dst_id, count(*) AS copies FROM web_links GROUP BY src_id, dst_id"""
+
+NODE_OUT_DEGREES_SQL = """
+WITH nodes AS (SELECT src_id AS node_id FROM web_links UNION SELECT dst_id FROM web_links),
+deg AS (SELECT src_id, count(DISTINCT dst_id) AS d FROM web_links GROUP BY src_id)
+SELECT node_id, coalesce(d, 0) AS out_degree,
+       CASE WHEN coalesce(d, 0) > 0 THEN 0.85 / d ELSE 0.0 END AS weight
+FROM nodes LEFT JOIN deg ON deg.src_id = nodes.node_id"""
+
+DEAD_END_NODES_SQL = """
+SELECT DISTINCT dst_id AS node_id FROM web_links
+WHERE dst_id NOT IN (SELECT src_id FROM web_links)"""
+
+PAGERANK_ONE_ROUND_SQL = """
+WITH e AS (SELECT DISTINCT src_id, dst_id FROM web_links),
+nodes AS (SELECT src_id AS id FROM e UNION SELECT dst_id FROM e),
+deg AS (SELECT src_id, count(*) AS d FROM e GROUP BY src_id),
+n AS (SELECT count(*) AS n FROM nodes),
+dead AS (SELECT count(*) AS k FROM nodes WHERE id NOT IN (SELECT src_id FROM deg)),
+contrib AS (SELECT e.dst_id AS id, sum(0.85 * (1.0 / n) / d) AS c
+            FROM e JOIN deg USING (src_id), n GROUP BY e.dst_id),
+x AS (SELECT nodes.id, 0.15 / n + 0.85 * (k * 1.0 / n) / n + coalesce(c, 0) AS x
+      FROM nodes CROSS JOIN n CROSS JOIN dead LEFT JOIN contrib USING (id)),
+nx AS (SELECT id, x / sum(x) OVER () AS r FROM x)
+SELECT id AS node_id, r AS rank, sum(abs(r - 1.0 / n)) OVER () AS residual FROM nx, n"""

@@ -134,3 +134,79 @@ def centered_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return (base.groupBy("user_id", "movie_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("value"))
                 .withColumn("mu", F.lit(mu)))
+
+
+# Reference SQL (DuckDB, over views named like the input tables) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+# the half-star grid of valid ratings, as an SQL list
+STAR_VALUES_SQL = "(" + ", ".join(str(v) for v in STAR_VALUES) + ")"
+
+# common table expression: the valid ratings
+VALID_RATINGS_SQL = f"""
+valid AS (
+  SELECT line_no, user_id, movie_id, CAST(rating AS DOUBLE) AS rating, ts
+  FROM movie_ratings
+  WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+    AND CAST(rating AS DOUBLE) IN {STAR_VALUES_SQL})"""
+
+# common table expressions: valid ratings with their place and time slice
+RATING_SLICES_SQL = VALID_RATINGS_SQL + """,
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY ts, line_no) - 1 AS pos, count(*) OVER () AS n FROM valid),
+slices AS (
+  SELECT *, CASE WHEN pos < n * 8 // 10 THEN 'base'
+                 WHEN pos < n * 8 // 10 + n // 10 THEN 'incremental'
+                 ELSE 'test' END AS slice
+  FROM ordered)"""
+
+DENSE_USER_IDS_SQL = f"""
+WITH {VALID_RATINGS_SQL}
+SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS idx
+FROM (SELECT DISTINCT user_id FROM valid)"""
+
+DENSE_MOVIE_IDS_SQL = f"""
+WITH {VALID_RATINGS_SQL}
+SELECT movie_id, row_number() OVER (ORDER BY movie_id) - 1 AS idx
+FROM (SELECT DISTINCT movie_id FROM valid)"""
+
+TEMPORAL_SPLIT_SQL = f"WITH {RATING_SLICES_SQL}\nSELECT line_no, pos, slice FROM slices"
+
+DATASET_CHECK_SQL = f"""
+WITH {VALID_RATINGS_SQL}
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE movie_id IS NULL) AS null_movie,
+       count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+       count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+       count(*) FILTER (WHERE rating IS NOT NULL AND CAST(rating AS DOUBLE) NOT IN {STAR_VALUES_SQL}) AS bad_rating,
+       (SELECT count(*) FROM valid) AS valid_rows,
+       (SELECT count(DISTINCT user_id) FROM valid) AS users,
+       (SELECT count(DISTINCT movie_id) FROM valid) AS movies,
+       (SELECT count(*) FROM valid) * 8 // 10 AS base_rows,
+       (SELECT count(*) FROM valid) // 10 AS incremental_rows,
+       (SELECT count(*) FROM valid) - (SELECT count(*) FROM valid) * 8 // 10
+         - (SELECT count(*) FROM valid) // 10 AS test_rows
+FROM movie_ratings"""
+
+LATE_RATINGS_SQL = f"""
+WITH {VALID_RATINGS_SQL},
+w AS (SELECT *, max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS newest FROM valid)
+SELECT line_no, user_id, movie_id, ts, newest - ts AS lag_seconds FROM w WHERE ts < newest"""
+
+REPEATED_RATING_PAIRS_SQL = f"""
+WITH {VALID_RATINGS_SQL},
+per AS (SELECT user_id, movie_id, rating, ts, count(*) AS c FROM valid
+        GROUP BY user_id, movie_id, rating, ts)
+SELECT p.user_id, p.movie_id, sum(c) AS n_rows, sum(c - 1) AS n_exact_repeats,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       (SELECT v.rating FROM valid v WHERE v.user_id = p.user_id AND v.movie_id = p.movie_id
+        ORDER BY v.line_no DESC LIMIT 1) AS last_rating
+FROM per p GROUP BY p.user_id, p.movie_id HAVING sum(c) >= 2"""
+
+CENTERED_CELLS_SQL = f"""
+WITH {RATING_SLICES_SQL},
+base AS (SELECT * FROM slices WHERE slice = 'base'),
+m AS (SELECT avg(rating) AS mu FROM base)
+SELECT user_id, movie_id, count(*) AS n, sum(rating - mu) AS value, any_value(mu) AS mu
+FROM base, m GROUP BY user_id, movie_id"""
