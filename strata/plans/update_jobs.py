@@ -132,9 +132,13 @@ def head_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE after the head pass for head widths 4 to 1024 (capped at the
     model width), all from the stored model in one job."""
     inp = stored_model_inputs(spark, data_dir)
-    variants = [HeadVariant(head=h) for h in HEAD_WIDTHS]
+    # widths at or above the model width give the same model: run each
+    # effective width once
+    effective = sorted({min(h, inp.model.dim) for h in HEAD_WIDTHS})
+    variants = [HeadVariant(head=h) for h in effective]
     rm = variant_rmse(inp, head_update(inp.model, _rows(inp), variants))
-    flags = _flags([(h, rm[v]) for v, h in enumerate(HEAD_WIDTHS)])
+    by_width = {h: rm[v] for v, h in enumerate(effective)}
+    flags = _flags([(h, by_width[min(h, inp.model.dim)]) for h in HEAD_WIDTHS])
     return records(spark, [("head", "int"), ("effective_head", "int"), ("rmse", "double"),
                            ("is_best", "boolean"), ("near_best", "boolean")],
                    [(h, min(h, inp.model.dim), r, b, nb) for h, r, b, nb in flags])
