@@ -146,3 +146,29 @@ def test_last_wins_job_matches_definition(spark, small):
         for k, v in nM.items():
             M[k] = np.concatenate([v, M[k][h:]])
     _compare(update_jobs.last_wins_update_job(spark, small), U, M, bu, bm)
+
+
+def _rank_ok(values, v, p):
+    """``v`` has a rank within 1% of n of the exact rank ``p/100*(n-1)``."""
+    s = np.sort(np.asarray(values, dtype=float))
+    n = len(s)
+    lo, hi = np.searchsorted(s, v, "left"), np.searchsorted(s, v, "right") - 1
+    target = p / 100 * (n - 1)
+    return hi >= target - 0.01 * n and lo <= target + 0.01 * n
+
+
+def test_approximate_quantiles_are_within_one_percent_of_rank(spark, small):
+    from strata.plans import model_jobs, rating_jobs
+    valid, U, M, mu, dim, _ = _tables(small)
+    for r in rating_jobs.approx_activity_quantiles(spark, small).collect():
+        key = "user_id" if r["side"] == "user" else "movie_id"
+        act = valid.groupby(key).size().to_numpy()
+        assert r["ids"] == len(act)
+        assert _rank_ok(act, r["activity"], r["p"]), (r["side"], r["p"])
+    scores = model_jobs.mean_fallback_scores(spark, small).toPandas()
+    err = (scores.prediction - scores.rating).abs().to_numpy()
+    got = model_jobs.approx_abs_error_quantiles(spark, small).orderBy("pct").collect()
+    assert [r["pct"] for r in got] == list(range(0, 101, 10))
+    assert all(a["abs_error"] <= b["abs_error"] for a, b in zip(got, got[1:]))
+    for r in got:
+        assert _rank_ok(err, r["abs_error"], r["pct"]), r["pct"]
