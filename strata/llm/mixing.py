@@ -25,7 +25,7 @@ WEIGHTS = (5, 2, 1)
 REPEATS = 3
 SHARDS = 64
 BLOCK_WORDS = 100_000
-_RUN_ROWS = 50_000  # documents ordered together
+_RUN_ROWS = 5_000  # documents ordered together
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = REPEATS) -> DataFrame:
@@ -77,7 +77,7 @@ def deal_blocks(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
 def _places(sizes: DataFrame, seed: int) -> DataFrame:
     """Add ``at``, the words before each document in its source's random order.
 
-    A source's order is cut into runs of about 50,000 documents, which are
+    A source's order is cut into runs of about 5,000 documents, which are
     summed apart; the sums of the runs before give the offsets.  So a source
     with most of the documents spreads over many tasks.
     """
