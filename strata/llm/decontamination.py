@@ -26,17 +26,17 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def seeds(text: Column) -> Column:
-    """Hashes of all windows under all masks, as ``array<struct<seed,at>>``."""
-    def hashes(t: Column) -> Column:
-        def under(i: int, mask: tuple[int, ...]) -> Column:
-            windows = F.slice(t, 1, F.greatest(F.size(t) - mask[-1], F.lit(0)))
-            return F.transform(windows, lambda first, at: F.struct(
-                F.xxhash64(F.lit(i), first, *[F.get(t, at + p) for p in mask[1:]]).alias("seed"), at.alias("at")))
+def seeds(texts: DataFrame, key: str) -> DataFrame:
+    """Hashes of all windows of ``texts`` (``key, text``) under all masks: ``key, seed, at``.
 
-        return F.concat(*[under(i, mask) for i, mask in enumerate(MASKS)])
-
-    return let(F.transform(tokens(text), lambda token: F.xxhash64(token)), hashes)
+    Tokens are hashed once per text; the windows are then cut and hashed in
+    generated code, without an array of windows.
+    """
+    hashed = texts.select(key, F.transform(tokens(F.col("text")), lambda token: F.xxhash64(token)).alias("t"))
+    last = F.size("t") - min(mask[-1] for mask in MASKS) - 1
+    windows = hashed.select(key, "t", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    under = [F.xxhash64(F.lit(i), *[F.get("t", F.col("at") + p) for p in mask]) for i, mask in enumerate(MASKS)]
+    return windows.select(key, "at", F.explode(F.array(*under)).alias("seed"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -56,11 +56,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = materialize(benchmark.where("text is not null").select("item_id", tokens(F.col("text")).alias("item"))
                         .where(F.size("item") >= STRETCH).distinct())
-    text = F.array_join("item", " ")
-    known = materialize(items.select("item_id", F.explode(seeds(text)).alias("s"))
-                             .select("item_id", "s.seed", F.col("s.at").alias("item_at")).distinct())
-    windows = docs.select("doc_id", F.explode(seeds(F.col("text"))).alias("s")).select("doc_id", "s.*")
-    hits = materialize(windows.join(_small(known), "seed")
+    known = materialize(seeds(items.select("item_id", F.array_join("item", " ").alias("text")), "item_id")
+                        .withColumnRenamed("at", "item_at").distinct())
+    hits = materialize(seeds(docs, "doc_id").join(_small(known), "seed")
                               .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_token")).distinct())
     begin = F.greatest(F.col("doc_token"), F.lit(0))
     beside = (docs.select("doc_id", "text").join(_small(hits), "doc_id").join(_small(items), "item_id")
@@ -70,9 +68,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     equal = F.zip_with("part", F.slice("item", skipped + 1, F.size("item")),
                        lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda s, x: s + x)
-    verified = beside.withColumn("equal", equal).select(
-        "doc_id", "item_id", "doc_token", total("equal").alias("equal_tokens"),
-        F.exists(F.transform("equal", lambda _, i: total(F.slice("equal", i + 1, STRETCH))), lambda n: n >= AGREE).alias("same"))
+    checked = let(equal, lambda flags: F.struct(
+        total(flags).alias("equal_tokens"),
+        F.exists(F.transform(flags, lambda _, i: total(F.slice(flags, i + 1, STRETCH))),
+                 lambda n: n >= AGREE).alias("same")))
+    verified = beside.select("doc_id", "item_id", "doc_token", checked.alias("c")).select(
+        "doc_id", "item_id", "doc_token", "c.*")
     best = F.max_by(F.struct("doc_token", "equal_tokens"), F.struct("equal_tokens", -F.col("doc_token"))).alias("b")
     return verified.where("same").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "b.*")
 
