@@ -122,7 +122,7 @@ def predict(docs: DataFrame, languages: list[str], log_prob: np.ndarray) -> Data
     if not languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     model = docs.sparkSession.sparkContext.broadcast(log_prob)
-    best = F.pandas_udf(_scorer(model, languages), "lang string, score double", F.PandasUDFType.SCALAR_ITER)("text")
+    best = F.pandas_udf(_scorer(model, languages), "lang string, score double")("text")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumn("_best", best)
                 .withColumns({"lang_pred": F.when(letters, F.col("_best.lang")).otherwise(UNKNOWN),

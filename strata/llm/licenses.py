@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import read
+from strata.llm.common import let, read
 
 #: Spellings that mean the same in licences, as (written, canonical).
 EQUIVALENT = (
@@ -84,9 +84,10 @@ def canonical(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null if nothing is left of the text."""
-    form = canonical(text)
-    return F.when(form != "", F.sha2(form, 256))
+    """SHA-256 of the canonical form; empty if nothing is left of the text.
+    Never null, so joins on it need not compute it a second time to filter."""
+    form = F.coalesce(canonical(text), F.lit(""))
+    return F.coalesce(let(form, lambda f: F.when(f != "", F.sha2(f, 256))), F.lit(""))
 
 
 def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
@@ -107,7 +108,7 @@ def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN) -
                     .groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices")))
     whole = docs.select("doc_id", digest(F.col("text")).alias("text_digest")).join(table, "text_digest", "left")
     return whole.join(notices, "doc_id", "left").select(
-        "doc_id", "text_digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+        "doc_id", F.nullif("text_digest", F.lit("")).alias("text_digest"), "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
