@@ -20,18 +20,19 @@ over settings runs as one distributed job with the variant as a key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import array_dot
 from strata.operators.biases import MOVIE_DAMPING, USER_DAMPING, residual_sums
 from strata.operators.models import FactorModel
 from strata.operators.ordering import global_position
-from strata.operators.sgd import StepRule, block_count, sgd_epoch
-from strata.session import materialize
+from strata.operators.sgd import StepRule, sgd_epoch
+from strata.session import materialize, stored
 
+#: Rows whose steps one task takes in order; bounds its memory, not its result.
+WINDOW_ROWS = 200_000
 HEAD = 16
 HEAD_LR, HEAD_REG, HEAD_CLIP = 0.05, 0.002, 2.0
 
@@ -119,8 +120,8 @@ def set_biases(vectors: DataFrame, biases: DataFrame, side: str) -> DataFrame:
 
 def _targets(rows: DataFrame, vm: VariantModel, biases: DataFrame | None,
              variants: list[int]) -> DataFrame:
-    """``variant, ord, uid, iid, t`` with ``t = r - mu - b_u - b_i``."""
-    r = rows.select(_variant_ids(len(variants)), "pos", "user_id", "movie_id", "rating")
+    """``variant, window, ord, uid, iid, t`` with ``t = r - mu - b_u - b_i``."""
+    r = rows.select(_variant_ids(len(variants)), "window", "pos", "user_id", "movie_id", "rating")
     t = F.col("rating") - F.lit(vm.mu)
     if biases is not None:
         bu = biases.filter(F.col("side") == "user").select(
@@ -129,7 +130,7 @@ def _targets(rows: DataFrame, vm: VariantModel, biases: DataFrame | None,
             "variant", F.col("id").alias("movie_id"), F.col("bias").alias("_bi"))
         r = r.join(bu, ["variant", "user_id"], "left").join(bi, ["variant", "movie_id"], "left")
         t = t - F.coalesce("_bu", F.lit(0.0)) - F.coalesce("_bi", F.lit(0.0))
-    return r.select("variant", F.col("pos").cast("double").alias("ord"),
+    return r.select("variant", "window", F.col("pos").cast("double").alias("ord"),
                     F.col("user_id").alias("uid"), F.col("movie_id").alias("iid"), t.alias("t"))
 
 
@@ -146,31 +147,60 @@ def _touched(vm: VariantModel, rows: DataFrame, heads: dict[int, int]) -> DataFr
                                    F.lit(0.0).alias("bias"), F.slice("factors", 1, h).alias("vec"))))
 
 
+def _windows(rows: DataFrame, size: int, chunk: int | None) -> DataFrame:
+    """Cut ``rows`` into consecutive ``window``s of at most ``size`` rows in
+    ``pos`` order (``pos`` is unique).  With ``chunk``, windows are whole
+    numbers of chunks, counted over the rows themselves."""
+    rows = rows.select("pos", "user_id", "movie_id", "rating")
+    if chunk:
+        place, size = global_position(rows, ["pos"], "_place"), max(1, size // chunk) * chunk
+        return materialize(place.withColumn("window", F.floor(F.col("_place") / size)).drop("_place"))
+    rows = materialize(rows)
+    first = rows.agg(F.min("pos")).first()[0]
+    return rows.withColumn("window", F.floor((F.col("pos") - F.lit(first)) / size))
+
+
 def ordered_factor_update(vm: VariantModel, rows: DataFrame, rules: dict[int, StepRule],
                           heads: dict[int, int], biases: DataFrame | None,
-                          blocks: int | None = None, cut=materialize) -> VariantModel:
+                          window_rows: int = WINDOW_ROWS, cut=materialize) -> VariantModel:
     """Run ordered SGD passes (per variant ``rules``) over the first
     ``heads[variant]`` factors, with ``biases`` fixed inside the target, and
-    merge the new heads back.  ``blocks`` defaults to one block per
-    :data:`strata.operators.sgd.ROWS_PER_BLOCK` rows, which keeps the exact
-    arrival order whenever the rows fit one block.  ``cut`` ends the
-    lineage of the merged tables (a caller that writes the model right away
-    passes the identity)."""
+    merge the new heads back.
+
+    The steps of a pass depend on each other, so the rows are taken in
+    consecutive windows, one after the other.  A window's task holds its rows
+    and the vectors they touch, no more; the result is that of one sequential
+    pass whatever ``window_rows`` is.  ``cut`` ends the lineage of the merged
+    tables (a caller that writes the model right away passes the identity)."""
     active = [v for v in vm.variants if v in rules]
-    rows = materialize(rows.select("pos", "user_id", "movie_id", "rating"))
-    if blocks is None:
-        blocks = block_count(rows.count())
-    t = _targets(rows, vm, biases, vm.variants).filter(F.col("variant").isin(active))
-    vec = _touched(vm, rows, heads).filter(F.col("variant").isin(active))
-    new, _ = sgd_epoch(t, vec, rules, blocks)
-    upd = new.select("variant", "side", "id", F.col("vec").alias("head"))
+    rows = _windows(rows, window_rows, next((r.chunk for r in rules.values() if r.chunk), None))
+    order = sorted(r["window"] for r in rows.select("window").distinct().collect())
+    targets = _targets(rows, vm, biases, vm.variants).filter(F.col("variant").isin(active))
+    vectors = _touched(vm, rows, heads).filter(F.col("variant").isin(active))
+    steps = [(n, window) for n in range(max(r.passes for r in rules.values())) for window in order]
+    if len(steps) > 1:
+        targets, vectors = materialize(targets), materialize(vectors)
+    key = ["variant", "side", "id"]
+    for n, window in steps:
+        part = targets.filter(F.col("window") == window)
+        due = {v: replace(r, passes=1) for v, r in rules.items() if n < r.passes}
+        part = part.filter(F.col("variant").isin(list(due)))
+        if len(order) == 1 and len(due) == len(rules):
+            vectors, _ = sgd_epoch(part, vectors, due)
+            continue
+        used = part.select("variant", F.lit("user").alias("side"), F.col("uid").alias("id")).union(
+            part.select("variant", F.lit("item"), "iid")).distinct()
+        new, _ = sgd_epoch(part, vectors.join(used, key, "left_semi"), due)
+        vectors = stored(vectors.join(new.select(*key, F.col("vec").alias("_new")), key, "left")
+                                .select(*key, "bias", F.coalesce("_new", "vec").alias("vec")), "ordered-update")
+    upd = vectors.select("variant", "side", "id", F.col("vec").alias("head"))
     users = merge_heads(vm.users, upd.filter(F.col("side") == "user"))
     movies = merge_heads(vm.movies, upd.filter(F.col("side") == "item"))
     return VariantModel(cut(users), cut(movies), vm.mu, vm.dim, vm.variants)
 
 
 def head_update(model: FactorModel, rows: DataFrame, variants: list[HeadVariant],
-                blocks: int | None = None) -> VariantModel:
+                window_rows: int = WINDOW_ROWS) -> VariantModel:
     """The head-pass rule for each of ``variants``: damped biases from the
     rows, then one ordered pass over the head factors with those biases
     fixed (``e`` clipped), everything else unchanged."""
@@ -179,7 +209,7 @@ def head_update(model: FactorModel, rows: DataFrame, variants: list[HeadVariant]
     rules = {v: StepRule(hv.lr, hv.reg, hv.clip) for v, hv in enumerate(variants) if hv.factors}
     heads = {v: min(hv.head, model.dim) for v, hv in enumerate(variants)}
     if rules:
-        vm = ordered_factor_update(vm, rows, rules, heads, biases, blocks)
+        vm = ordered_factor_update(vm, rows, rules, heads, biases, window_rows)
     return VariantModel(materialize(set_biases(vm.users, biases, "user")),
                         materialize(set_biases(vm.movies, biases, "movie")),
                         vm.mu, vm.dim, vm.variants)
@@ -190,95 +220,25 @@ REPLAY_LR, REPLAY_REG, REPLAY_PASSES = 0.008, 0.04, 2
 
 def replay_update(model: FactorModel, history: DataFrame, lr: float = REPLAY_LR,
                   reg: float = REPLAY_REG, passes: int = REPLAY_PASSES,
-                  blocks: int | None = None) -> FactorModel:
+                  window_rows: int = WINDOW_ROWS) -> FactorModel:
     """Ordered SGD over the whole history, ``passes`` times, on all factors,
     without biases or error clipping."""
     vm = replicate(model, 1)
     out = ordered_factor_update(vm, history, {0: StepRule(lr, reg, None, False, passes)},
-                                {0: model.dim}, None, blocks)
+                                {0: model.dim}, None, window_rows)
     return out.one(0)
 
 
-def _chunked(rows: DataFrame, chunk: int) -> DataFrame:
-    """Rows with ``chunk``: consecutive runs of ``chunk`` rows in ``pos``
-    order; materialised."""
-    ranked = global_position(rows.select("pos", "user_id", "movie_id", "rating"), ["pos"], "_k")
-    return materialize(ranked.withColumn("chunk", (F.col("_k") / F.lit(chunk)).cast("long")))
-
-
-def _scaled_add(a: Column, b: Column, alpha) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + alpha * y)
-
-
 MINI_LR, MINI_REG, MINI_CLIP, MINI_CHUNK = 0.0005, 0.04, 5.0, 5000
 
 
 def minibatch_update(model: FactorModel, rows: DataFrame, lr: float = MINI_LR,
                      reg: float = MINI_REG, clip: float = MINI_CLIP,
-                     chunk: int = MINI_CHUNK) -> FactorModel:
+                     chunk: int = MINI_CHUNK, window_rows: int = WINDOW_ROWS) -> FactorModel:
     """All factors, no biases.  Every row of a chunk reads the chunk-start
-    vectors; each id adds the sum of its rows' steps at the chunk's end.
-
-    Rows that fit one block run in one vectorised task; larger inputs run
-    one distributed round per chunk (:func:`minibatch_rounds`).  Both give
-    the same model."""
-    rows = materialize(rows.select("pos", "user_id", "movie_id", "rating"))
-    if block_count(rows.count()) > 1:
-        return minibatch_rounds(model, rows, lr, reg, clip, chunk)
+    vectors; each id adds the sum of its rows' steps at the chunk's end."""
     rule = StepRule(lr, reg, clip, chunk=chunk, combine="sum")
-    return ordered_factor_update(replicate(model, 1), rows, {0: rule}, {0: model.dim}, None, 1).one(0)
-
-
-def minibatch_rounds(model: FactorModel, rows: DataFrame, lr: float = MINI_LR,
-                     reg: float = MINI_REG, clip: float = MINI_CLIP,
-                     chunk: int = MINI_CHUNK) -> FactorModel:
-    """The minibatch rule as one distributed round per chunk: join the chunk
-    to both vector tables, compute the steps as array expressions, sum them
-    per id and add them.  Only vectors of ids that occur in the rows are
-    carried between chunks."""
-    ch = _chunked(rows, chunk)
-    n_chunks = int(ch.agg(F.max("chunk")).first()[0] or -1) + 1
-    users = materialize(model.users.join(ch.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-                             .select("id", "factors"))
-    movies = materialize(model.movies.join(ch.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi")
-                              .select("id", "factors"))
-    for c in range(n_chunks):
-        r = (ch.filter(F.col("chunk") == c)
-               .join(users.select(F.col("id").alias("user_id"), F.col("factors").alias("p")), "user_id")
-               .join(movies.select(F.col("id").alias("movie_id"), F.col("factors").alias("q")), "movie_id"))
-        e = F.least(F.greatest(F.col("rating") - F.lit(model.mu) - array_dot(F.col("p"), F.col("q")),
-                               F.lit(-clip)), F.lit(clip))
-        r = r.withColumn("e", e)
-        dp = F.zip_with("p", "q", lambda p, q: F.lit(lr) * (F.col("e") * q - F.lit(reg) * p))
-        dq = F.zip_with("p", "q", lambda p, q: F.lit(lr) * (F.col("e") * p - F.lit(reg) * q))
-        steps = r.select("user_id", "movie_id", dp.alias("dp"), dq.alias("dq"))
-        users = materialize(_add_summed(users, steps, "user_id", "dp", model.dim))
-        movies = materialize(_add_summed(movies, steps, "movie_id", "dq", model.dim))
-    return _back_into(model, users, movies)
-
-
-def _add_summed(vectors: DataFrame, steps: DataFrame, key: str, delta: str, dim: int) -> DataFrame:
-    """``vectors`` plus the element-wise sum of ``delta`` per id.  The sum
-    runs over exploded elements, so partial aggregation collapses a popular
-    id's rows before the shuffle."""
-    parts = (steps.select(F.col(key).alias("id"), F.posexplode(delta).alias("k", "d"))
-                  .groupBy("id", "k").agg(F.sum("d").alias("d")))
-    summed = (parts.groupBy("id")
-                   .agg(F.array_sort(F.collect_list(F.struct("k", "d"))).alias("_s"))
-                   .select("id", F.transform("_s", lambda x: x["d"]).alias("_d")))
-    return (vectors.join(summed, "id", "left")
-                   .select("id", F.when(F.col("_d").isNull(), F.col("factors"))
-                                  .otherwise(_scaled_add(F.col("factors"), F.col("_d"), 1.0))
-                                  .alias("factors")))
-
-
-def _back_into(model: FactorModel, users: DataFrame, movies: DataFrame) -> FactorModel:
-    def merge(full: DataFrame, new: DataFrame) -> DataFrame:
-        n = new.select("id", F.col("factors").alias("_f"))
-        return (full.join(n, "id", "left")
-                    .select("id", "bias", F.coalesce("_f", F.col("factors")).alias("factors")))
-    return model.with_vectors(users=materialize(merge(model.users, users)),
-                              movies=materialize(merge(model.movies, movies)))
+    return ordered_factor_update(replicate(model, 1), rows, {0: rule}, {0: model.dim}, None, window_rows).one(0)
 
 
 LAST_CHUNK = 200_000
@@ -286,65 +246,22 @@ LAST_CHUNK = 200_000
 
 def last_wins_update(model: FactorModel, rows: DataFrame, biases: DataFrame,
                      head: int = HEAD, lr: float = HEAD_LR, reg: float = HEAD_REG,
-                     clip: float = HEAD_CLIP, chunk: int = LAST_CHUNK) -> FactorModel:
+                     clip: float = HEAD_CLIP, chunk: int = LAST_CHUNK,
+                     window_rows: int = WINDOW_ROWS) -> FactorModel:
     """Head factors from chunk-start snapshots: every row of a chunk computes
     a new head for its user and movie from the chunk-start values, and an id
     keeps the one of its last row in the chunk.  ``biases`` (``side, id,
-    bias``) are fixed in the error and kept in the model.  Rows that fit one
-    block run in one vectorised task, larger inputs as distributed chunk
-    rounds (:func:`last_wins_rounds`); both give the same model."""
-    rows = materialize(rows.select("pos", "user_id", "movie_id", "rating"))
-    if block_count(rows.count()) > 1:
-        return last_wins_rounds(model, rows, biases, head, lr, reg, clip, chunk)
+    bias``) are fixed in the error and kept in the model."""
     vm = replicate(model, 1)
     b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
     rule = StepRule(lr, reg, clip, chunk=chunk, combine="last")
-    vm = ordered_factor_update(vm, rows, {0: rule}, {0: min(head, model.dim)}, b, 1)
+    vm = ordered_factor_update(vm, rows, {0: rule}, {0: min(head, model.dim)}, b, window_rows)
     return VariantModel(materialize(set_biases(vm.users, b, "user")),
                         materialize(set_biases(vm.movies, b, "movie")), model.mu, model.dim, [0]).one(0)
 
 
-def last_wins_rounds(model: FactorModel, rows: DataFrame, biases: DataFrame,
-                     head: int = HEAD, lr: float = HEAD_LR, reg: float = HEAD_REG,
-                     clip: float = HEAD_CLIP, chunk: int = LAST_CHUNK) -> FactorModel:
-    """The last-wins rule as one distributed round per chunk, the winning
-    row of an id picked by ``max_by`` over ``pos``."""
-    h = min(head, model.dim)
-    ch = _chunked(rows, chunk)
-    n_chunks = int(ch.agg(F.max("chunk")).first()[0] or -1) + 1
-    bu = biases.filter(F.col("side") == "user").select(F.col("id").alias("user_id"), F.col("bias").alias("bu"))
-    bi = biases.filter(F.col("side") == "movie").select(F.col("id").alias("movie_id"), F.col("bias").alias("bi"))
-    ch = materialize(ch.join(bu, "user_id", "left").join(bi, "movie_id", "left")
-                       .withColumn("t", F.col("rating") - F.lit(model.mu)
-                                   - F.coalesce("bu", F.lit(0.0)) - F.coalesce("bi", F.lit(0.0))))
-    users = materialize(model.users.join(ch.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-                             .select("id", F.slice("factors", 1, h).alias("head")))
-    movies = materialize(model.movies.join(ch.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi")
-                              .select("id", F.slice("factors", 1, h).alias("head")))
-    for c in range(n_chunks):
-        r = (ch.filter(F.col("chunk") == c)
-               .join(users.select(F.col("id").alias("user_id"), F.col("head").alias("p")), "user_id")
-               .join(movies.select(F.col("id").alias("movie_id"), F.col("head").alias("q")), "movie_id"))
-        e = F.least(F.greatest(F.col("t") - array_dot(F.col("p"), F.col("q")), F.lit(-clip)), F.lit(clip))
-        r = r.withColumn("e", e)
-        newp = F.zip_with("p", "q", lambda p, q: p + F.lit(lr) * (F.col("e") * q - F.lit(reg) * p))
-        newq = F.zip_with("p", "q", lambda p, q: q + F.lit(lr) * (F.col("e") * p - F.lit(reg) * q))
-        last_u = r.groupBy(F.col("user_id").alias("id")).agg(F.max_by(newp, F.col("pos")).alias("_n"))
-        last_m = r.groupBy(F.col("movie_id").alias("id")).agg(F.max_by(newq, F.col("pos")).alias("_n"))
-        users = materialize(users.join(last_u, "id", "left")
-                                 .select("id", F.coalesce("_n", "head").alias("head")))
-        movies = materialize(movies.join(last_m, "id", "left")
-                                   .select("id", F.coalesce("_n", "head").alias("head")))
-    vm = replicate(model, 1)
-    um = merge_heads(vm.users, users.select(F.lit(0).alias("variant"), "id", "head"))
-    mm = merge_heads(vm.movies, movies.select(F.lit(0).alias("variant"), "id", "head"))
-    b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
-    return VariantModel(materialize(set_biases(um, b, "user")),
-                        materialize(set_biases(mm, b, "movie")), model.mu, model.dim, [0]).one(0)
-
-
 def head_pass(model: FactorModel, rows: DataFrame, biases: DataFrame,
-              variant: HeadVariant = HeadVariant(), blocks: int | None = None,
+              variant: HeadVariant = HeadVariant(), window_rows: int = WINDOW_ROWS,
               cut=materialize) -> FactorModel:
     """One ordered head pass over ``rows`` with the given ``biases``
     (``side, id, bias``) fixed in the error; the model keeps those biases
@@ -352,7 +269,7 @@ def head_pass(model: FactorModel, rows: DataFrame, biases: DataFrame,
     vm = replicate(model, 1)
     b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
     vm = ordered_factor_update(vm, rows, {0: StepRule(variant.lr, variant.reg, variant.clip)},
-                               {0: min(variant.head, model.dim)}, b, blocks, cut)
+                               {0: min(variant.head, model.dim)}, b, window_rows, cut)
     return VariantModel(cut(set_biases(vm.users, b, "user")),
                         cut(set_biases(vm.movies, b, "movie")),
                         vm.mu, vm.dim, vm.variants).one(0)

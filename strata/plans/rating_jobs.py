@@ -18,8 +18,8 @@ from strata.session import new_run_dir
 from strata.sources.ratings import STAR_VALUES, ingest_ratings
 from strata.sources.tables import read_table
 
-# relative standard deviation of the distinct-count sketches
-DISTINCT_RSD = 0.01
+# relative standard deviation of the distinct-count sketches; five of them make the promised 2%
+DISTINCT_RSD = 0.004
 # rank accuracy of approximate quantiles: relative error 1 / accuracy
 QUANTILE_ACCURACY = 10_000
 
@@ -73,6 +73,22 @@ def dataset_check(spark: SparkSession, data_dir: str) -> DataFrame:
         [row[c] for c in row.asDict()] + [base, incr, n - base - incr])
 
 
+#: Size of the rating history that the base model is meant for.
+EXPECTED_COUNTS = {"rows": 20_000_263, "users": 138_493, "movies": 26_744}
+
+
+def dataset_expectations(spark: SparkSession, data_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """Compare the valid ratings and their distinct users and movies with
+    ``expected`` counts: ``measure, expected, actual, matches``."""
+    expected = expected or EXPECTED_COUNTS
+    counts = valid_movie_ratings(spark, data_dir).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct("movie_id").alias("movies"))
+    wanted = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(n).cast("long").alias("expected"),
+                                F.col(m).alias("actual")) for m, n in expected.items()])
+    return counts.select(F.inline(wanted)).withColumn("matches", F.col("actual") == F.col("expected"))
+
+
 def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact valid-row count and sketch estimates of distinct users and
     movies (HyperLogLog++, mergeable across partitions)."""

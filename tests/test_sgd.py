@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.incremental import (
-    HeadVariant, head_update, last_wins_rounds, last_wins_update, minibatch_rounds, minibatch_update,
+    HeadVariant, head_update, last_wins_update, minibatch_update,
     replay_update,
 )
 from strata.operators.models import FactorModel
@@ -133,6 +133,20 @@ def test_head_update_matches_definition(spark):
     assert biases[0] == pytest.approx(bu.get(0, 0.0))
 
 
+def test_windows_do_not_change_the_ordered_rules(spark):
+    model = _tiny_model(spark)
+    df, rows = _rows(spark, n=40)
+    hot = df.withColumn("movie_id", F.when(F.col("pos") % 3 > 0, F.lit(rows[0][2])).otherwise(F.col("movie_id")))
+    sweep = [HeadVariant(head=2), HeadVariant(head=3, lr=0.1), HeadVariant(factors=False)]
+    whole = [_dense(head_update(model, hot, sweep).one(v)) for v in range(3)] + [_dense(replay_update(model, hot))]
+    for window in (7, 25):
+        cut = head_update(model, hot, sweep, window)
+        parts = [_dense(cut.one(v)) for v in range(3)] + [_dense(replay_update(model, hot, window_rows=window))]
+        for one, other in zip(whole, parts):
+            for a, b in zip(one, other):
+                assert all((a[k] == b[k]).all() for k in a)
+
+
 def test_minibatch_and_last_wins_match_definition(spark):
     model = _tiny_model(spark)
     df, rows = _rows(spark, n=25)
@@ -150,8 +164,8 @@ def test_minibatch_and_last_wins_match_definition(spark):
             U[k] = U[k] + d
         for k, d in dM.items():
             M[k] = M[k] + d
-    for fn in (minibatch_update, minibatch_rounds):
-        GU, GM = _dense(fn(model, df, chunk=7))
+    for window in (1, 15, 1000):     # whole chunks at least: 7, 14 and all rows
+        GU, GM = _dense(minibatch_update(model, df, chunk=7, window_rows=window))
         for k in U:
             np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
         for k in M:
@@ -170,8 +184,8 @@ def test_minibatch_and_last_wins_match_definition(spark):
             U[k] = np.concatenate([v, U[k][3:]])
         for k, v in nM.items():
             M[k] = np.concatenate([v, M[k][3:]])
-    for fn in (last_wins_update, last_wins_rounds):
-        GU, GM = _dense(fn(model, df, zero, head=3, chunk=10))
+    for window in (10, 1000):
+        GU, GM = _dense(last_wins_update(model, df, zero, head=3, chunk=10, window_rows=window))
         for k in U:
             np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
         for k in M:
