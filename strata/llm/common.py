@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import materialize
+from strata.session import stored
 from strata.sources.tables import table_path
 
 #: Words are runs of characters other than space and the ASCII controls tab to carriage return.
@@ -39,11 +39,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two contractions until the edges are stars: every node hangs
     its greater neighbours on its least neighbour, then its lesser ones.  A
     round costs two aggregations and two joins, all combinable or splittable
-    at hub nodes, and ends in a checkpoint; the number of rounds grows with
+    at hub nodes, and ends in a written table; the number of rounds grows with
     the logarithm of the component size.
     """
-    stars = materialize(edges.where("a <> b")
-                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = stored(edges.where("a <> b")
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     state = None
     while True:
         now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -59,4 +59,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        stars = materialize(small.select("e.a", "e.b").where("a <> b").distinct())
+        stars = stored(small.select("e.a", "e.b").where("a <> b").distinct(), "components")
