@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import let, read
 
-#: Spellings that mean the same in licences, as (written, canonical).
+#: Spellings that mean the same in licences, as (written, canonical), both without punctuation.
 EQUIVALENT = (
-    ("licence", "license"), ("sub-license", "sublicense"), ("sub license", "sublicense"),
-    ("non-commercial", "noncommercial"), ("organisation", "organization"), ("favour", "favor"),
-    ("http://", "https://"), ("&", " and "), ("copyright holder", "copyright owner"), ("per cent", "percent"),
+    ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
+    ("organisation", "organization"), ("favour", "favor"), (" http ", " https "),
+    ("copyright holder", "copyright owner"), ("per cent", "percent"),
 )
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
@@ -73,14 +73,30 @@ derived from this software without specific prior written permission.
     ("all-rights-reserved", "All rights reserved."),
 )
 
+#: Headings that may stand above a licence text.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License"),
+    "0BSD": ("Zero-Clause BSD", "BSD Zero Clause License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License"),
+}
+_NOTICE_CHARS = 100  # known texts up to this length are notices, which have no heading
+
+#: A line that names the copyright owner, with the "all rights reserved" that may follow it.  Licence
+#: texts speak of "copyright holders" or "copyright notice", and such a phrase may begin a line too.
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}©(\n]*(copyright\b(?!\s*($|(holders?|owners?|notices?|and|or|laws?|licen[cs]es?)\b))"
+                   r"|\(c\)|©).*$(\n\W*all rights reserved\W*$)?")
+
 
 def canonical(text: Column) -> Column:
     """``text`` in lower case without copyright lines and punctuation, with
     equivalent spellings replaced and words one space apart."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©(\n]*(copyright\b|\(c\)|©).*$", "")
+    out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    out = F.regexp_replace(F.replace(out, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]+", " ")
     for written, meant in EQUIVALENT:
         out = F.replace(out, F.lit(written), F.lit(meant))
-    return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(out)
 
 
 def digest(text: Column) -> Column:
@@ -94,13 +110,15 @@ def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN) -
     """Look up ``docs`` (``doc_id, text``) among ``known`` licence texts.
 
     Returns one row per input row: ``doc_id``, ``text_digest``, ``license``
-    (the licence that the entire text is, or null) and ``notices`` (licences
+    (the licence that the entire text is, with or without its heading, or null) and ``notices`` (licences
     whose entire text is one of its lines, in order).  Null or empty texts and
     texts of punctuation have no digest and no licence; rows that share a
     ``doc_id`` share their notices; other columns are ignored.
     """
     spark = docs.sparkSession
-    table = (spark.createDataFrame(known, "license string, text string")
+    headed = [(name, f"{title}\n{text}") for name, text in known if len(text) > _NOTICE_CHARS
+              for title in TITLES.get(name, ())]
+    table = (spark.createDataFrame([*known, *headed], "license string, text string")
                   .select("license", digest(F.col("text")).alias("text_digest")).dropDuplicates(["text_digest"]))
     table = F.broadcast(table)  # as long as ``known``
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
@@ -108,7 +126,8 @@ def find_licenses(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN) -
                     .groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices")))
     whole = docs.select("doc_id", digest(F.col("text")).alias("text_digest")).join(table, "text_digest", "left")
     return whole.join(notices, "doc_id", "left").select(
-        "doc_id", F.nullif("text_digest", F.lit("")).alias("text_digest"), "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+        "doc_id", F.nullif("text_digest", F.lit("")).alias("text_digest"), "license",
+        F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -148,6 +149,17 @@ def test_license_digest_ignores_layout_and_names(spark):
     assert [r["text_digest"] is None for r in got] == [False, False, False, True, True, True]
 
 
+@pytest.mark.parametrize("width", [40, 72, 79, 120, 5000])
+def test_license_digest_ignores_line_breaks(spark, width):
+    """Wherever lines break, also before the word copyright."""
+    titles = {name: titles[0] for name, titles in licenses.TITLES.items()}
+    full = [(name, text) for name, text in licenses.KNOWN if name in titles and len(text) > 100]
+    texts = [f"{titles[name]}\n\nCopyright (c) 2020, A. Person\nAll rights reserved.\n\n" + textwrap.fill(text, width)
+             for name, text in full]
+    got = licenses.find_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r["license"] for r in got] == [name for name, _ in full]
+
+
 OPERATORS = {
     "language": lambda d, path: language.predict(d, *language.fit(d)),
     "simhash": lambda d, path: simhash.near_duplicates(d),
