@@ -83,7 +83,7 @@ def test_rating_stream_update_matches_definition(spark, small, batch_size):
     else:
         model = load_stored_model(spark, small)
         got = model_updates(spark, small, model, batch_size, tempfile.mkdtemp(prefix="replay-"),
-                            stream_jobs.stream_update).vectors()
+                            stream_jobs.stream_update).model.vectors()
     _compare(got, U, M, bu, bm)
 
 
