@@ -133,6 +133,39 @@ def pagerank_link_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("pos", "node_id", "rank", "line")
 
 
+def pagerank_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every page from each site's point of view.  Writes the rank
+    table and a report of seeds, missing seeds, rounds and residual per site."""
+    seeds = read_table(spark, data_dir, "site_seeds")
+    ranks, report = graph.personalized_pagerank(web_links(spark, data_dir), seeds, DAMPING, TOLERANCE, MAX_ROUNDS)
+    out = new_run_dir(spark, "pagerank_personalized")
+    ranks.write.parquet(f"{out}/ranks")
+    records(spark, [("site_id", "long"), ("seeds", "long"), ("missing_seeds", "long"), ("rounds", "int"),
+                    ("residual", "double")], report).coalesce(1).write.json(f"{out}/report")
+    return spark.read.schema("site_id long, node_id long, rank double").parquet(f"{out}/ranks")
+
+
+def link_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered link export into the link graph and rank the pages
+    again: rank before and after, and new links into each page.  Writes the
+    quarantined lines, the merged edges and the new ranks."""
+    out = new_run_dir(spark, "link_graph_refresh")
+    delivered = ingest_link_lines(read_table(spark, data_dir, "link_lines"), f"{out}/delivery")
+    sides = (web_links(spark, data_dir).select("src_id", "dst_id", F.lit(False).alias("new"))
+             .unionByName(delivered.select("src_id", "dst_id", F.lit(True).alias("new"))))
+    # an edge is new if no old row has it
+    sides.groupBy("src_id", "dst_id").agg(F.min("new").alias("new")).write.parquet(f"{out}/edges")
+    merged = spark.read.parquet(f"{out}/edges")
+    before = graph.pagerank(merged.where("not new"), DAMPING, TOLERANCE, MAX_ROUNDS).ranks
+    after = graph.pagerank(merged, DAMPING, TOLERANCE, MAX_ROUNDS).ranks
+    added = merged.where("new").groupBy(F.col("dst_id").alias("node_id")).agg(F.count(F.lit(1)).alias("new_in_links"))
+    (after.withColumnRenamed("rank", "rank_after").join(before.withColumnRenamed("rank", "rank_before"), "node_id", "left")
+          .join(added, "node_id", "left")
+          .select("node_id", "rank_before", "rank_after", F.coalesce("new_in_links", F.lit(0)).cast("long").alias("new_in_links"))
+          .write.parquet(f"{out}/ranks"))
+    return spark.read.parquet(f"{out}/ranks")
+
+
 # Reference SQL (DuckDB, over views named like the input tables) stating what
 # the jobs above return; the tests compare each job with its statement.
 

@@ -8,13 +8,16 @@ re-deliveries and late rows stay in.  Valid ratings ordered by ``ts`` then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.numeric import clip_keep_nan
+from strata.operators.biases import MOVIE_DAMPING, USER_DAMPING
+from strata.operators.evaluation import rmse_column
 from strata.operators.ordering import dense_ids, max_before
 from strata.plans.inputs import sliced_ratings, valid_movie_ratings
 from strata.plans.report import one_row
-from strata.session import new_run_dir
+from strata.session import materialize, new_run_dir
 from strata.sources.ratings import STAR_VALUES, ingest_ratings
 from strata.sources.tables import read_table
 
@@ -36,6 +39,43 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliced_ratings(spark, data_dir).select("line_no", "pos", "slice")
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the ratings of every UTC month with biases fitted on all earlier
+    months, against the earlier mean alone.
+
+    Sums per user, movie and month are added up over the months before, so
+    one pass over the ratings serves all fits."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86400).cast("int"))
+    rated = valid_movie_ratings(spark, data_dir).select("user_id", "movie_id", "rating", F.trunc(day, "month").alias("month"))
+
+    def earlier(*key: str) -> DataFrame:
+        """Count and sum of the ratings before each month, per ``key``; null where there are none."""
+        before = Window.partitionBy(*key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        per = rated.groupBy(*key, "month").agg(F.count("rating").alias("n"), F.sum("rating").alias("s"))
+        name = key[0][0] if key else "all"
+        return per.select(*key, "month", F.sum("n").over(before).alias(f"n_{name}"), F.sum("s").over(before).alias(f"s_{name}"))
+
+    # one row per month
+    months = materialize(earlier()).where("n_all is not null").select("month", (F.col("s_all") / F.col("n_all")).alias("mu"))
+    users = earlier("user_id")
+
+    def bias(name: str, damping: tuple[float, float]):
+        n, s = F.col(f"n_{name}"), F.col(f"s_{name}")
+        return F.coalesce(F.lit(damping[0]) * (s - n * F.col("mu")) / (n + damping[1]), F.lit(0.0))
+
+    scored = (rated.join(F.broadcast(months), "month").join(users, ["user_id", "month"])
+                   .join(earlier("movie_id"), ["movie_id", "month"])
+                   .withColumn("prediction", clip_keep_nan(
+                       F.col("mu") + bias("u", USER_DAMPING) + bias("m", MOVIE_DAMPING), STAR_VALUES[0], STAR_VALUES[-1])))
+    new = users.where("n_u is null").groupBy("month").agg(F.count(F.lit(1)).alias("new_users"))
+    return (scored.groupBy("month").agg(F.count(F.lit(1)).alias("n"),
+                                        rmse_column(F.col("prediction"), F.col("rating")).alias("rmse"),
+                                        rmse_column(F.col("mu"), F.col("rating")).alias("rmse_constant"))
+                  .join(new, "month", "left")
+                  .select("month", "n", F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
+                          "rmse", "rmse_constant"))
+
+
 def dense_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users of the valid ratings numbered 0..n-1 by id."""
     return dense_ids(valid_movie_ratings(spark, data_dir), "user_id")

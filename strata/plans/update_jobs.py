@@ -63,7 +63,7 @@ def _rows(inp: StoredModelInputs) -> DataFrame:
     return inp.known_incremental().select("pos", "user_id", "movie_id", "rating")
 
 
-def _head_model(inp: StoredModelInputs, variant: HeadVariant = HeadVariant()) -> FactorModel:
+def head_model(inp: StoredModelInputs, variant: HeadVariant = HeadVariant()) -> FactorModel:
     return head_update(inp.model, _rows(inp), [variant]).one(0)
 
 
@@ -84,7 +84,7 @@ def head_sgd_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damped biases, then one ordered SGD pass over the first 16 factors;
     writes the updated model as the next version."""
     inp = stored_model_inputs(spark, data_dir)
-    model = _head_model(inp)
+    model = head_model(inp)
     root = save_new_version(spark, "head_sgd_update", model, inp.model.version + 1)
     return vectors_table(load_model(spark, root, inp.model.version + 1))
 
@@ -95,7 +95,7 @@ def incremental_update_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the updated model and a result record."""
     inp = stored_model_inputs(spark, data_dir)
     before = test_rmse(inp)
-    model = _head_model(inp)
+    model = head_model(inp)
     after = test_rmse(inp, model)
     root = save_new_version(spark, "incremental_update_gate", model, inp.model.version + 1)
     g = gate(before, after)
@@ -114,7 +114,7 @@ def abs_error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     def err(model, name):
         return test_scores(inp, model).select(
             F.lit(name).alias("model"), F.abs(F.col("prediction") - F.col("rating")).alias("e"))
-    both = err(None, "before").unionByName(err(_head_model(inp), "after"))
+    both = err(None, "before").unionByName(err(head_model(inp), "after"))
     return exact_percentiles(both, "e", list(range(101)), group="model").select(
         "model", "pct", F.col("value").alias("abs_error"))
 
@@ -215,7 +215,7 @@ def update_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     base = test_rmse(inp)
     models = {
         "bias": with_biases(inp.model, fit_damped(rows, inp.model.mu)),
-        "head": _head_model(inp),
+        "head": head_model(inp),
         "minibatch": minibatch_update(inp.model, rows),
         "replay": replay_update(inp.model, rows),
         "last_wins": _last_wins(inp),

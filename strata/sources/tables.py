@@ -44,9 +44,15 @@ MODEL_HEADER_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+SITE_SEEDS_SCHEMA = T.StructType([
+    T.StructField("site_id", T.LongType()),
+    T.StructField("node_id", T.LongType()),
+])
+
 SCHEMAS = {
     "movie_ratings": RATINGS_SCHEMA,
     "web_links": LINKS_SCHEMA,
+    "site_seeds": SITE_SEEDS_SCHEMA,
     "link_lines": TEXT_LINES_SCHEMA,
     "train_lines": TEXT_LINES_SCHEMA,
     "request_lines": TEXT_LINES_SCHEMA,
