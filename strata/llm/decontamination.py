@@ -18,7 +18,8 @@ from strata.session import materialize
 MASKS = ((0, 1, 2, 5, 6, 8), (0, 1, 3, 8, 9, 10), (0, 1, 2, 4, 6, 7))
 STRETCH = 15  # tokens that a reported overlap spans at least
 AGREE = 12  # of them that are equal
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 200_000  # of seeds or hits, a few numbers each
+BROADCAST_CHARS = 20_000_000  # of benchmark items
 
 
 def tokens(text: Column) -> Column:
@@ -39,9 +40,9 @@ def seeds(texts: DataFrame, key: str) -> DataFrame:
     return windows.select(key, "at", F.explode(F.array(*under)).alias("seed"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast a materialised table of narrow rows if it is small; else leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame, measure: str = "count(1)", most: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast a materialised table if it measures ``most`` at most; else leave the join to the planner."""
+    return F.broadcast(df) if (df.agg(F.expr(measure)).first()[0] or 0) <= most else df
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = materialize(seeds(docs, "doc_id").join(_small(known), "seed")
                               .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_token")).distinct())
     begin = F.greatest(F.col("doc_token"), F.lit(0))
-    beside = (docs.select("doc_id", "text").join(_small(hits), "doc_id").join(_small(items), "item_id")
+    texts = _small(items, "sum(length(array_join(item, ' ')))", BROADCAST_CHARS)
+    beside = (docs.select("doc_id", "text").join(_small(hits), "doc_id").join(texts, "item_id")
                   .select("doc_id", "item_id", "doc_token", "item",
                           let(tokens(F.col("text")), lambda t: F.slice(t, begin + 1, F.size("item"))).alias("part")))
     skipped = F.greatest(-F.col("doc_token"), F.lit(0))
