@@ -6,6 +6,10 @@ number of buckets.  The model is one matrix of log-probabilities (buckets by
 languages), small whatever the corpus size, and is broadcast.  Documents are
 scored in batches by gathering the rows of their n-grams and summing them per
 document; no dense document-by-bucket matrix is ever made.
+
+The posterior only compares the learned languages: over a whole text it is near
+1 for one of them whatever the text is.  Whether a text is in that language at
+all shows in the mean log-probability of its n-grams, see ``least_log_probs``.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ ORDERS = (1, 2, 3)
 #: Labelled documents per language that the model is fitted on, at most about.
 FIT_DOCUMENTS = 4000
 UNKNOWN = "und"
+#: The lowest share of the labelled documents, whose mean log-probability is the
+#: end of the usual range, and how many times that range below the median is allowed.
+RARE = 0.001
+REACH = 1.5
 _PIECE = 1 << 20  # characters hashed at a time; n-grams across a cut are left out
 _SLAB = 1 << 21  # n-grams scored at a time
 _SPACE = 32
@@ -60,29 +68,72 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "counts": [counts[k][at] for k, at in filled.items()]})
 
 
-def fit(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Fit the model on ``labelled`` (``doc_id, text, lang``).
-
-    About ``documents`` rows per language are drawn by a hash of ``doc_id``,
-    all rows where a language has fewer.  Returns the languages in order and
-    the matrix of log-probabilities with add-one smoothing.
-    """
+def draw(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[list[str], DataFrame]:
+    """The languages of ``labelled`` (``doc_id, text, lang``) in order, and
+    about ``documents`` of its rows per language, drawn by a hash of
+    ``doc_id``; all rows where a language has fewer."""
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    shares = {"": 1.0} | {k: min(1.0, documents / n) for k, n in sizes.items()}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
+    return sorted(sizes), labelled.where(uniform(F.lit("fit"), "doc_id") < share[F.col("lang")]).select("lang", "text")
+
+
+def count_grams(languages: list[str], drawn: DataFrame) -> np.ndarray:
+    """N-grams of the ``drawn`` documents by bucket and language, each count one too high (add-one smoothing)."""
     counts = np.ones((1 << BUCKET_BITS, len(languages)))
     if languages:
-        share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, documents / sizes[k]))])
-        drawn = labelled.where(uniform(F.lit("fit"), "doc_id") < share[F.col("lang")]).select("lang", "text")
         for row in drawn.mapInPandas(_count, "lang string, buckets array<long>, counts array<long>").toLocalIterator():
             counts[row["buckets"], languages.index(row["lang"])] += row["counts"]
+    return counts
+
+
+def fit(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
+    """Fit the model on about ``documents`` rows per language of ``labelled``
+    (``doc_id, text, lang``).  Returns the languages in order and the matrix of
+    log-probabilities."""
+    languages, drawn = draw(labelled, documents)
+    counts = count_grams(languages, drawn)
     return languages, np.log(counts / counts.sum(0))
 
 
+def least_log_probs(languages: list[str], drawn: DataFrame, counts: np.ndarray) -> dict[str, float]:
+    """Per language the least ``mean_log_prob`` of a text that can be in it.
+
+    Every document that the ``counts`` were made from is scored by the counts
+    of all others, so a language known from a few texts only has a wide range.
+    The range reaches below a language's median by ``REACH`` times the distance
+    that only the share ``RARE`` of all documents exceeds.
+    """
+    if not languages:
+        return {}
+    model = drawn.sparkSession.sparkContext.broadcast(counts)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = model.value.sum(0)
+        for batch in batches:
+            means = []
+            for language, text in zip(batch["lang"], batch["text"]):
+                own, column = np.zeros(1 << BUCKET_BITS, np.int64), languages.index(language)
+                for buckets in gram_buckets(text):
+                    own += np.bincount(buckets, minlength=len(own))
+                at = np.flatnonzero(own)
+                others = np.log((model.value[at, column] - own[at]) / (sums[column] - own.sum()))
+                means.append(own[at] @ others / max(own.sum(), 1))
+            yield pd.DataFrame({"lang": batch["lang"], "mean": means})
+
+    lettered = drawn.where(F.col("text").rlike(r"\p{L}"))
+    means = pd.DataFrame([tuple(r) for r in lettered.mapInPandas(score, "lang string, mean double").collect()],
+                         columns=["lang", "mean"])
+    medians = means.groupby("lang")["mean"].median()
+    below = (means["lang"].map(medians) - means["mean"]).quantile(1 - RARE, interpolation="higher")
+    return {k: float(v - REACH * below) for k, v in medians.items()}
+
+
 def _scorer(model, languages: list[str]):
-    def total_log_prob(texts: pd.Series) -> np.ndarray:
-        """Sum of the n-grams' matrix rows per text."""
-        total = np.zeros((len(texts), len(languages)))
+    def total_log_prob(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of the n-grams' matrix rows per text, and the number of n-grams."""
+        total, size = np.zeros((len(texts), len(languages))), np.zeros(len(texts))
         grams, owners, held = [], [], 0
 
         def flush() -> None:
@@ -94,39 +145,44 @@ def _scorer(model, languages: list[str]):
                 grams.append(buckets)
                 owners.append(row)
                 held += len(buckets)
+                size[row] += len(buckets)
                 if held > _SLAB:
                     flush()
                     grams, owners, held = [], [], 0
         if grams:
             flush()
-        return total
+        return total, size
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            total = total_log_prob(texts)
+            total, size = total_log_prob(texts)
             odds = np.exp(total - total.max(1, keepdims=True))
             yield pd.DataFrame({"lang": np.array(languages, object)[odds.argmax(1)],
-                                "score": odds.max(1) / odds.sum(1)})
+                                "score": odds.max(1) / odds.sum(1),
+                                "mean": total.max(1) / np.maximum(size, 1)})
 
     return score
 
 
 def predict(docs: DataFrame, languages: list[str], log_prob: np.ndarray) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (posterior under equal priors) to
-    ``docs``, replacing columns of these names.
+    """Add ``lang_pred``, ``score`` (posterior under equal priors) and
+    ``mean_log_prob`` (of an n-gram in that language) to ``docs``, replacing
+    columns of these names.
 
     Whole texts are scored.  Texts that are null or hold no letter, and all
-    texts when no language was learned, get ``und`` with score 0; equal
-    posteriors go to the first language in order.
+    texts when no language was learned, get ``und`` with score 0 and no
+    ``mean_log_prob``; equal posteriors go to the first language in order.
     """
     if not languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0),
+                                 "mean_log_prob": F.lit(None).cast("double")})
     model = docs.sparkSession.sparkContext.broadcast(log_prob)
-    best = F.pandas_udf(_scorer(model, languages), "lang string, score double")("text")
+    best = F.pandas_udf(_scorer(model, languages), "lang string, score double, mean double")("text")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumn("_best", best)
                 .withColumns({"lang_pred": F.when(letters, F.col("_best.lang")).otherwise(UNKNOWN),
-                              "score": F.when(letters, F.col("_best.score")).otherwise(0.0)}).drop("_best"))
+                              "score": F.when(letters, F.col("_best.score")).otherwise(0.0),
+                              "mean_log_prob": F.when(letters, F.col("_best.mean"))}).drop("_best"))
 
 
 def held_out() -> Column:
