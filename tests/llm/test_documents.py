@@ -66,20 +66,21 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right > 0.98 * total > 0
 
 
-def test_repeated_runs_of_lines(spark):
+@pytest.mark.parametrize("least", [{}, {"min_words": 10}])
+def test_repeated_runs_of_lines(spark, least):
     rng = random.Random(3)
     pool = [" ".join(words(rng, rng.choice([1, 3, 12]))) for _ in range(12)] + ["", " "]
     texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 15))) for _ in range(60)]
     first, drop = {}, {i: set() for i in range(len(texts))}
-    for doc, text in enumerate(texts):  # every run of ten words or more, at its first place
+    for doc, text in enumerate(texts):  # every run of enough words, at its first place
         filled = [(at, line.strip()) for at, line in enumerate(text.split("\n")) if line.strip()]
         for a in range(len(filled)):
             for b in range(a, len(filled)):
                 run = tuple(line for _, line in filled[a:b + 1])
-                if sum(len(x.split()) for x in run) >= 10 and first.setdefault(run, (doc, a)) != (doc, a):
+                if sum(len(x.split()) for x in run) >= least.get("min_words", 1) and first.setdefault(run, (doc, a)) != (doc, a):
                     drop[doc] |= set(range(filled[a][0], filled[b][0] + 1))
     expected = ["\n".join(x for i, x in enumerate(t.split("\n")) if i not in drop[d]) for d, t in enumerate(texts)]
-    got = lines.remove_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    got = lines.remove_repeated_lines(frame(spark, texts), **least).orderBy("doc_id").collect()
     filled = lambda text: [line for line in text.split("\n") if line.strip()]  # blank lines belong to no run
     assert [filled(r["text"]) for r in got] == [filled(t) for t in expected]
     assert sum(r["removed_lines"] for r in got) > 20
