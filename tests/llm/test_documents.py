@@ -86,6 +86,15 @@ def test_repeated_runs_of_lines(spark, least):
     assert sum(r["removed_lines"] for r in got) > 20
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    rows = [(1, "shared line\nfirst"), (2, "shared line\nsecond"), (2, "third\nfourth"), (None, "fifth\nsixth"),
+            (None, "sixth\nseventh"), (3, "fourth\neighth"), (4, "ninth"), (4, "ninth")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted(line for r in got for line in r["text"].split("\n") if line)
+    assert left == sorted(["shared line", "first", "second", "third", "fourth", "fifth", "sixth", "seventh", "eighth",
+                           "ninth", "ninth"])
+
+
 def test_masks_hit_every_stretch_with_three_substitutions():
     from itertools import combinations
     for bad in combinations(range(decontamination.STRETCH), decontamination.STRETCH - decontamination.AGREE):
