@@ -56,16 +56,16 @@ def gram_buckets(text: str) -> Iterator[np.ndarray]:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-gram counts of a task's labelled texts: per language the filled buckets and their counts."""
+    """N-gram counts of a task's labelled texts by language and filled bucket."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for language, text in zip(batch["lang"], batch["text"]):
             own = counts.setdefault(language, np.zeros(1 << BUCKET_BITS, np.int64))
             for buckets in gram_buckets(text):
                 own += np.bincount(buckets, minlength=len(own))
-    filled = {k: np.flatnonzero(v) for k, v in counts.items()}
-    yield pd.DataFrame({"lang": list(counts), "buckets": list(filled.values()),
-                        "counts": [counts[k][at] for k, at in filled.items()]})
+    for language, own in counts.items():
+        filled = np.flatnonzero(own)
+        yield pd.DataFrame({"lang": language, "bucket": filled, "n": own[filled]})
 
 
 def draw(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[list[str], DataFrame]:
@@ -83,8 +83,10 @@ def count_grams(languages: list[str], drawn: DataFrame) -> np.ndarray:
     """N-grams of the ``drawn`` documents by bucket and language, each count one too high (add-one smoothing)."""
     counts = np.ones((1 << BUCKET_BITS, len(languages)))
     if languages:
-        for row in drawn.mapInPandas(_count, "lang string, buckets array<long>, counts array<long>").toLocalIterator():
-            counts[row["buckets"], languages.index(row["lang"])] += row["counts"]
+        found = drawn.mapInPandas(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+        column = F.array_position(F.lit(languages), F.col("lang")) - 1
+        at, columns, n = (c.to_numpy() for c in found.select("bucket", column, "n").toArrow().columns)
+        counts[at, columns] += n
     return counts
 
 

@@ -66,6 +66,16 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right > 0.98 * total > 0
 
 
+def test_language_counts_come_from_few_jobs(spark):
+    """All partitions are read at once, not one job after the other."""
+    docs = frame(spark, [f"text number {'x' * i}" for i in range(40)], lang=["en", "de"] * 20).repartition(20)
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    languages, log_prob = language.fit(docs)
+    assert jobs() - before < 12
+    assert languages == ["de", "en"] and np.allclose(np.exp(log_prob).sum(0), 1)
+
+
 @pytest.mark.parametrize("least", [{}, {"min_words": 10}])
 def test_repeated_runs_of_lines(spark, least):
     rng = random.Random(3)
