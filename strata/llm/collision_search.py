@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from strata.llm.common import read
 from strata.session import materialize
 
-PROJECTIONS = 128
-WINDOW = 0.9  # half the width of a window, as a multiple of the radius
+PROJECTIONS = 96
+WINDOW = 1.2  # half the width of a window, as a multiple of the radius
 CAUTION = 2.0
 FIRST_RADIUS, GROWTH = 0.25, 1.25
-SHARD_ROWS = 16_384
+SHARD_ROWS = 8_192
 BLOCK_QUERIES = 8_192
 _SEED = 11
 
@@ -73,19 +73,24 @@ class Shard:
         centre = query / norm @ self.lines[:-1] + self.shift
         distance = lambda score: math.sqrt(max(0.0, 2.0 - 2.0 * score / (norm * self.longest)))
         radius = FIRST_RADIUS if least is None else distance(least) * (1 + 1e-9)
-        counts = np.zeros(len(self.ids), np.int16)
+        counts = np.zeros(len(self.ids), np.int64)
         checked = self.ids == own
         best_ids, best = np.empty(0, np.int64), np.empty(0)
         low = high = None
         while True:
             new_low, new_high = self._windows(centre, radius)
-            if low is None:
-                begins, ends = new_low, new_high
+            # read the new ends of the windows or, if that is less, all that still lies outside
+            ends = [(new_low, new_high)] if low is None else [(new_low, low), (high, new_high)]
+            rest = [(self.starts, new_low), (new_high, self.starts + len(self.ids))]
+            size = lambda parts: sum(int((b - a).sum()) for a, b in parts)
+            if size(rest) < size(ends):
+                ends, step = rest, -1
+                counts[:] = PROJECTIONS
             else:
-                begins, ends = np.append(new_low, high), np.append(low, new_high)
+                step = 1
+            read = [self.rows[a:b] for begins, stops in ends for a, b in zip(begins.tolist(), stops.tolist())]
+            counts += step * np.bincount(np.concatenate(read), minlength=len(counts))
             low, high = new_low, new_high
-            for begin, end in zip(begins.tolist(), ends.tolist()):
-                counts[self.rows[begin:end]] += 1  # a line holds every vector once
             fresh = np.flatnonzero((counts >= needed) & ~checked)
             checked[fresh] = True
             best = np.append(best, np.einsum("ij,j->i", self.vectors[fresh], query))
@@ -94,7 +99,8 @@ class Shard:
             best, best_ids = best[order], best_ids[order]
             if least is not None or radius > 2 or (len(best) == k and distance(best[-1]) <= radius):
                 return best_ids, best
-            radius *= GROWTH
+            # all that is nearer than the k-th so far shows at its distance
+            radius = min(radius * GROWTH, distance(best[-1]) * (1 + 1e-9)) if len(best) == k else radius * GROWTH
 
 
 def _search_shard(k: int, longest: float):
