@@ -13,23 +13,29 @@ Five rules, which give different models from the same rows:
   step of its last row in the chunk (:func:`last_wins_update`).
 
 All take the rows already restricted to known ids (both vectors valid) and
-carrying their place in arrival order as ``pos``.  Models are handled as
-*variant tables*: ``variant, id, bias, factors`` per side, so that a sweep
-over settings runs as one distributed job with the variant as a key.
+carrying their place in arrival order as ``pos``.  A sweep over settings runs
+as one distributed job with the setting (``variant``) as a key; its result
+holds the changed factors only (:class:`VariantModel`).
+
+Rows are taken in consecutive windows, one after the other.  Every vector
+travels with the list of windows that still use it and is stored with the next
+of them, so a window reads and writes the vectors it touches and no others.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.numeric import array_dot
 from strata.operators.biases import MOVIE_DAMPING, USER_DAMPING, residual_sums
 from strata.operators.models import FactorModel
 from strata.operators.ordering import global_position
-from strata.operators.sgd import StepRule, sgd_epoch
-from strata.session import materialize, stored
+from strata.operators.sgd import StepRule, ordered_steps
+from strata.session import materialize, new_run_dir
 
 #: Rows whose steps one task takes in order; bounds its memory, not its result.
 WINDOW_ROWS = 200_000
@@ -53,29 +59,35 @@ class HeadVariant:
 
 @dataclass
 class VariantModel:
-    """Per-variant vector tables ``variant, id, bias, factors``."""
+    """Updates of ``base`` under several settings: the changed first factors
+    (``variant, side, id, head``) and the biases (``variant, side, id, bias``;
+    0 for all other ids).  ``sizes`` has the number of factors a variant may change."""
 
-    users: DataFrame
-    movies: DataFrame
-    mu: float
-    dim: int
-    variants: list[int] = field(default_factory=list)
+    base: FactorModel
+    heads: DataFrame
+    biases: DataFrame
+    sizes: dict[int, int]
 
     def one(self, variant: int) -> FactorModel:
+        """The whole model of one variant."""
         pick = F.col("variant") == variant
-        return FactorModel(self.users.filter(pick).drop("variant"),
-                           self.movies.filter(pick).drop("variant"), self.mu, self.dim)
+        return merge_updates(self.base, self.heads.filter(pick), self.biases.filter(pick))
 
 
-def _variant_ids(n: int) -> Column:
-    return F.explode(F.array(*[F.lit(v) for v in range(n)])).alias("variant")
+def merge_updates(model: FactorModel, heads: DataFrame, biases: DataFrame) -> FactorModel:
+    """``model`` with the first factors replaced by ``heads`` (``side, id,
+    head``) and the biases by ``biases`` (``side, id, bias``; 0 without a row)."""
+    def side(vectors: DataFrame, name: str) -> DataFrame:
+        mine = lambda df, value: df.filter(F.col("side") == name).select("id", F.col(value).alias("_" + value))
+        tail = F.slice("factors", F.size("_head") + 1, F.greatest(F.size("factors") - F.size("_head"), F.lit(0)))
+        return (vectors.join(mine(heads, "head"), "id", "left").join(mine(biases, "bias"), "id", "left")
+                       .select("id", F.coalesce("_bias", F.lit(0.0)).alias("bias"),
+                               F.when(F.col("_head").isNull(), F.col("factors")).otherwise(F.concat("_head", tail)).alias("factors")))
+    return model.with_vectors(users=side(model.users, "user"), movies=side(model.movies, "movie"))
 
 
-def replicate(model: FactorModel, n: int) -> VariantModel:
-    """``n`` copies of ``model`` as a variant model."""
-    return VariantModel(model.users.select(_variant_ids(n), "id", "bias", "factors"),
-                        model.movies.select(_variant_ids(n), "id", "bias", "factors"),
-                        model.mu, model.dim, list(range(n)))
+def _each(variants) -> Column:
+    return F.explode(F.array(*[F.lit(v) for v in variants])).alias("variant")
 
 
 def damped_variant_biases(rows: DataFrame, mu: float, variants: list[HeadVariant]) -> DataFrame:
@@ -100,29 +112,10 @@ def damped_variant_biases(rows: DataFrame, mu: float, variants: list[HeadVariant
                     (scale * F.col("resid_sum") / (F.col("n") + shrink)).alias("bias"))
 
 
-def merge_heads(vectors: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace the head of updated rows: ``vectors`` is ``variant, id, bias,
-    factors``; ``updates`` is ``variant, id, head array`` (the first
-    ``size(head)`` factors).  Tails and rows without an update stay."""
-    u = updates.select("variant", "id", F.col("head").alias("_head"))
-    j = vectors.join(u, ["variant", "id"], "left")
-    tail = F.slice("factors", F.size("_head") + 1, F.greatest(F.size("factors") - F.size("_head"), F.lit(0)))
-    return j.select("variant", "id", "bias",
-                    F.when(F.col("_head").isNull(), F.col("factors"))
-                     .otherwise(F.concat(F.col("_head"), tail)).alias("factors"))
-
-
-def set_biases(vectors: DataFrame, biases: DataFrame, side: str) -> DataFrame:
-    b = biases.filter(F.col("side") == side).select("variant", "id", F.col("bias").alias("_b"))
-    return (vectors.join(b, ["variant", "id"], "left")
-                   .select("variant", "id", F.coalesce("_b", F.lit(0.0)).alias("bias"), "factors"))
-
-
-def _targets(rows: DataFrame, vm: VariantModel, biases: DataFrame | None,
-             variants: list[int]) -> DataFrame:
+def _targets(rows: DataFrame, mu: float, biases: DataFrame | None, variants: list[int]) -> DataFrame:
     """``variant, window, ord, uid, iid, t`` with ``t = r - mu - b_u - b_i``."""
-    r = rows.select(_variant_ids(len(variants)), "window", "pos", "user_id", "movie_id", "rating")
-    t = F.col("rating") - F.lit(vm.mu)
+    r = rows.select(_each(variants), "window", "pos", "user_id", "movie_id", "rating")
+    t = F.col("rating") - F.lit(mu)
     if biases is not None:
         bu = biases.filter(F.col("side") == "user").select(
             "variant", F.col("id").alias("user_id"), F.col("bias").alias("_bu"))
@@ -134,69 +127,133 @@ def _targets(rows: DataFrame, vm: VariantModel, biases: DataFrame | None,
                     F.col("user_id").alias("uid"), F.col("movie_id").alias("iid"), t.alias("t"))
 
 
-def _touched(vm: VariantModel, rows: DataFrame, heads: dict[int, int]) -> DataFrame:
-    """Kernel input vectors: the head of every user and movie the rows use."""
-    h = F.element_at(F.map_from_arrays(F.array(*[F.lit(k) for k in heads]),
-                                       F.array(*[F.lit(v) for v in heads.values()])),
-                     F.col("variant"))
-    us = vm.users.join(rows.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-    ms = vm.movies.join(rows.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi")
-    return (us.select("variant", F.lit("user").alias("side"), "id", F.lit(0.0).alias("bias"),
-                      F.slice("factors", 1, h).alias("vec"))
-            .unionByName(ms.select("variant", F.lit("item").alias("side"), "id",
-                                   F.lit(0.0).alias("bias"), F.slice("factors", 1, h).alias("vec"))))
+def _touched(model: FactorModel, rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """``variant, side, id, windows, vec``: the first factors of every user
+    and movie that ``rows`` use, with the windows that use them, in order."""
+    size = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("variant"))
 
+    def side(vectors: DataFrame, name: str, key: str) -> DataFrame:
+        uses = rows.groupBy(F.col(key).alias("id")).agg(F.sort_array(F.collect_set("window")).alias("windows"))
+        return vectors.join(uses, "id").select(_each(sizes), F.lit(name).alias("side"), "id", "windows", "factors")
 
-def _windows(rows: DataFrame, size: int, chunk: int | None) -> DataFrame:
-    """Cut ``rows`` into consecutive ``window``s of at most ``size`` rows in
-    ``pos`` order (``pos`` is unique).  With ``chunk``, windows are whole
-    numbers of chunks, counted over the rows themselves."""
+    both = side(model.users, "user", "user_id").unionByName(side(model.movies, "item", "movie_id"))
+    return both.select("variant", "side", "id", "windows", F.slice("factors", 1, size).alias("vec"))
+
+
+def _windows(rows: DataFrame, size: int, exact: bool = False) -> DataFrame:
+    """Number consecutive ``window``s of at most ``size`` rows in ``pos``
+    order (``pos`` is unique); with ``exact``, all but the last are full."""
     rows = rows.select("pos", "user_id", "movie_id", "rating")
-    if chunk:
-        place, size = global_position(rows, ["pos"], "_place"), max(1, size // chunk) * chunk
-        return materialize(place.withColumn("window", F.floor(F.col("_place") / size)).drop("_place"))
+    if exact:
+        place = global_position(rows, ["pos"], "_place")
+        return materialize(place.withColumn("window", F.floor(F.col("_place") / size).cast("int")).drop("_place"))
     rows = materialize(rows)
     first = rows.agg(F.min("pos")).first()[0]
-    return rows.withColumn("window", F.floor((F.col("pos") - F.lit(first)) / size))
-
-
-def ordered_factor_update(vm: VariantModel, rows: DataFrame, rules: dict[int, StepRule],
-                          heads: dict[int, int], biases: DataFrame | None,
-                          window_rows: int = WINDOW_ROWS, cut=materialize) -> VariantModel:
-    """Run ordered SGD passes (per variant ``rules``) over the first
-    ``heads[variant]`` factors, with ``biases`` fixed inside the target, and
-    merge the new heads back.
-
-    The steps of a pass depend on each other, so the rows are taken in
-    consecutive windows, one after the other.  A window's task holds its rows
-    and the vectors they touch, no more; the result is that of one sequential
-    pass whatever ``window_rows`` is.  ``cut`` ends the lineage of the merged
-    tables (a caller that writes the model right away passes the identity)."""
-    active = [v for v in vm.variants if v in rules]
-    rows = _windows(rows, window_rows, next((r.chunk for r in rules.values() if r.chunk), None))
+    return rows.withColumn("window", F.floor((F.col("pos") - F.lit(first)) / size).cast("int"))
+
+
+def _in_turn(targets: DataFrame, vectors: DataFrame, order: list[int], passes: int,
+             step: Callable[[DataFrame, DataFrame, int], DataFrame]) -> DataFrame:
+    """Run ``step(rows, vectors, pass)`` on one window after the other.
+
+    Vectors lie in a folder per step, that of the next step to use them.  A
+    step reads its folder and writes the results to the folders of later
+    steps, or to the final one."""
+    if len(order) == 1 and passes == 1:
+        return step(targets, vectors.withColumn("later", F.array().cast("array<int>")).drop("windows"), 0)
+    path, count = new_run_dir(targets.sparkSession, "ordered-update"), order[-1] + 1
+    targets.write.partitionBy("window").parquet(f"{path}/rows")
+
+    def post(df: DataFrame) -> None:
+        (df.withColumns({"step": F.coalesce(F.get("later", F.lit(0)), F.lit(-1)),
+                         "later": F.slice("later", 2, F.greatest(F.size("later"), F.lit(1)))})
+           .write.mode("append").partitionBy("step").parquet(f"{path}/vectors"))
+
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(passes - 1)),
+                                  lambda n: F.transform("windows", lambda w: w + n * F.lit(count))))
+    post(vectors.withColumn("later", every).drop("windows"))
+    kept = "variant int, side string, id long, vec array<double>, later array<int>"
+    read = lambda at: targets.sparkSession.read.schema(kept).parquet(f"{path}/vectors/step={at}")
+    schema = targets.drop("window").schema
+    for n in range(passes):
+        for window in order:
+            rows = targets.sparkSession.read.schema(schema).parquet(f"{path}/rows/window={window}")
+            post(step(rows, read(n * count + window), n))
+    return read(-1)
+
+
+def _changed_heads(vectors: DataFrame) -> DataFrame:
+    side = F.when(F.col("side") == "item", F.lit("movie")).otherwise(F.col("side"))
+    return vectors.select("variant", side.alias("side"), "id", F.col("vec").alias("head"))
+
+
+def ordered_heads(model: FactorModel, rows: DataFrame, rules: dict[int, StepRule], sizes: dict[int, int],
+                  biases: DataFrame | None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Changed factors (``variant, side, id, head``) of ordered SGD passes
+    (per variant ``rules``) over the first ``sizes[variant]`` factors, with
+    ``biases`` fixed inside the target.
+
+    The steps of a pass depend on each other.  A window's task holds its rows
+    and the vectors they touch; the result is that of one sequential pass
+    whatever ``window_rows`` is."""
+    rows = _windows(rows, window_rows)
     order = sorted(r["window"] for r in rows.select("window").distinct().collect())
-    targets = _targets(rows, vm, biases, vm.variants).filter(F.col("variant").isin(active))
-    vectors = _touched(vm, rows, heads).filter(F.col("variant").isin(active))
-    steps = [(n, window) for n in range(max(r.passes for r in rules.values())) for window in order]
-    if len(steps) > 1:
-        targets, vectors = materialize(targets), materialize(vectors)
-    key = ["variant", "side", "id"]
-    for n, window in steps:
-        part = targets.filter(F.col("window") == window)
+    sizes = {v: sizes[v] for v in rules}
+    vectors = _touched(model, rows, sizes)
+    if not order:
+        return _changed_heads(vectors)
+
+    def step(part: DataFrame, used: DataFrame, n: int) -> DataFrame:
         due = {v: replace(r, passes=1) for v, r in rules.items() if n < r.passes}
-        part = part.filter(F.col("variant").isin(list(due)))
-        if len(order) == 1 and len(due) == len(rules):
-            vectors, _ = sgd_epoch(part, vectors, due)
-            continue
-        used = part.select("variant", F.lit("user").alias("side"), F.col("uid").alias("id")).union(
-            part.select("variant", F.lit("item"), "iid")).distinct()
-        new, _ = sgd_epoch(part, vectors.join(used, key, "left_semi"), due)
-        vectors = stored(vectors.join(new.select(*key, F.col("vec").alias("_new")), key, "left")
-                                .select(*key, "bias", F.coalesce("_new", "vec").alias("vec")), "ordered-update")
-    upd = vectors.select("variant", "side", "id", F.col("vec").alias("head"))
-    users = merge_heads(vm.users, upd.filter(F.col("side") == "user"))
-    movies = merge_heads(vm.movies, upd.filter(F.col("side") == "item"))
-    return VariantModel(cut(users), cut(movies), vm.mu, vm.dim, vm.variants)
+        return ordered_steps(part, used, due)
+
+    passes = {r.passes for r in rules.values()}
+    if len(passes) > 1:
+        raise ValueError("variants of one update make the same number of passes")
+    return _changed_heads(_in_turn(_targets(rows, model.mu, biases, list(rules)), vectors, order, passes.pop(), step))
+
+
+def _snapshot_step(rule: StepRule, last: bool) -> Callable[[DataFrame, DataFrame, int], DataFrame]:
+    """One chunk: every row reads the chunk-start vectors.  An id adds the
+    sum of its rows' steps, or takes the result of its ``last`` row.  Joins
+    and aggregations by id, spread over the cluster."""
+    def step(rows: DataFrame, vectors: DataFrame, _: int) -> DataFrame:
+        def side(name: str, key: str, vec: str) -> DataFrame:
+            return vectors.filter(F.col("side") == name).select(F.col("id").alias(key), F.col("vec").alias(vec))
+
+        both = rows.join(side("user", "uid", "p"), "uid").join(side("item", "iid", "q"), "iid")
+        e = F.col("t") - array_dot(F.col("p"), F.col("q"))
+        if rule.clip is not None:
+            e = F.greatest(F.least(e, F.lit(rule.clip)), F.lit(-rule.clip))
+        one = lambda name, key, other: F.struct(F.lit(name).alias("side"), F.col(key).alias("id"), F.col(other).alias("other"))
+        pulls = (both.withColumn("e", e)
+                     .select("ord", "e", F.explode(F.array(one("user", "uid", "q"), one("item", "iid", "p"))).alias("s"))
+                     .select("ord", "e", "s.*"))
+        if last:
+            got = pulls.groupBy("side", "id").agg(F.max_by(F.struct("e", "other"), "ord").alias("r")).select(
+                "side", "id", F.lit(1).alias("n"), F.transform("r.other", lambda x: x * F.col("r.e")).alias("pull"))
+        else:
+            got = (pulls.select("side", "id", "e", F.posexplode("other").alias("k", "x"))
+                        .groupBy("side", "id", "k").agg(F.sum(F.col("e") * F.col("x")).alias("x"), F.count(F.lit(1)).alias("n"))
+                        .groupBy("side", "id").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("k", "x"))).alias("xs"))
+                        .select("side", "id", "n", F.col("xs.x").alias("pull")))
+        new = F.zip_with("vec", "pull", lambda v, x: v + F.lit(rule.lr) * (x - F.lit(rule.reg) * F.col("n") * v))
+        return vectors.join(got, ["side", "id"], "left").select(
+            "variant", "side", "id", "later", F.coalesce(new, F.col("vec")).alias("vec"))
+    return step
+
+
+def _chunked(model: FactorModel, rows: DataFrame, rule: StepRule, size: int, biases: DataFrame | None, chunk: int,
+             last: bool) -> FactorModel:
+    """Snapshot steps in chunks of ``chunk`` consecutive rows."""
+    rows = _windows(rows, chunk, exact=True)
+    order = sorted(r["window"] for r in rows.select("window").distinct().collect())
+    fixed = None if biases is None else biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
+    vectors = _touched(model, rows, {0: size})
+    if order:
+        vectors = _in_turn(_targets(rows, model.mu, fixed, [0]), vectors, order, 1, _snapshot_step(rule, last))
+    none = rows.select(F.lit("").alias("side"), F.col("user_id").alias("id"), F.lit(0.0).alias("bias")).limit(0)
+    return merge_updates(model, materialize(_changed_heads(vectors)), none if biases is None else biases)
 
 
 def head_update(model: FactorModel, rows: DataFrame, variants: list[HeadVariant],
@@ -204,15 +261,14 @@ def head_update(model: FactorModel, rows: DataFrame, variants: list[HeadVariant]
     """The head-pass rule for each of ``variants``: damped biases from the
     rows, then one ordered pass over the head factors with those biases
     fixed (``e`` clipped), everything else unchanged."""
-    vm = replicate(model, len(variants))
     biases = materialize(damped_variant_biases(rows, model.mu, variants))
     rules = {v: StepRule(hv.lr, hv.reg, hv.clip) for v, hv in enumerate(variants) if hv.factors}
-    heads = {v: min(hv.head, model.dim) for v, hv in enumerate(variants)}
+    sizes = {v: min(hv.head, model.dim) if hv.factors else 0 for v, hv in enumerate(variants)}
     if rules:
-        vm = ordered_factor_update(vm, rows, rules, heads, biases, window_rows)
-    return VariantModel(materialize(set_biases(vm.users, biases, "user")),
-                        materialize(set_biases(vm.movies, biases, "movie")),
-                        vm.mu, vm.dim, vm.variants)
+        heads = materialize(ordered_heads(model, rows, rules, sizes, biases, window_rows))
+    else:
+        heads = biases.select("variant", "side", "id", F.array().cast("array<double>").alias("head")).limit(0)
+    return VariantModel(model, heads, biases, sizes)
 
 
 REPLAY_LR, REPLAY_REG, REPLAY_PASSES = 0.008, 0.04, 2
@@ -223,10 +279,8 @@ def replay_update(model: FactorModel, history: DataFrame, lr: float = REPLAY_LR,
                   window_rows: int = WINDOW_ROWS) -> FactorModel:
     """Ordered SGD over the whole history, ``passes`` times, on all factors,
     without biases or error clipping."""
-    vm = replicate(model, 1)
-    out = ordered_factor_update(vm, history, {0: StepRule(lr, reg, None, False, passes)},
-                                {0: model.dim}, None, window_rows)
-    return out.one(0)
+    heads = materialize(ordered_heads(model, history, {0: StepRule(lr, reg, passes=passes)}, {0: model.dim}, None, window_rows))
+    return merge_updates(model, heads, heads.select("side", "id", F.lit(0.0).alias("bias")).limit(0))
 
 
 MINI_LR, MINI_REG, MINI_CLIP, MINI_CHUNK = 0.0005, 0.04, 5.0, 5000
@@ -234,11 +288,10 @@ MINI_LR, MINI_REG, MINI_CLIP, MINI_CHUNK = 0.0005, 0.04, 5.0, 5000
 
 def minibatch_update(model: FactorModel, rows: DataFrame, lr: float = MINI_LR,
                      reg: float = MINI_REG, clip: float = MINI_CLIP,
-                     chunk: int = MINI_CHUNK, window_rows: int = WINDOW_ROWS) -> FactorModel:
+                     chunk: int = MINI_CHUNK) -> FactorModel:
     """All factors, no biases.  Every row of a chunk reads the chunk-start
     vectors; each id adds the sum of its rows' steps at the chunk's end."""
-    rule = StepRule(lr, reg, clip, chunk=chunk, combine="sum")
-    return ordered_factor_update(replicate(model, 1), rows, {0: rule}, {0: model.dim}, None, window_rows).one(0)
+    return _chunked(model, rows, StepRule(lr, reg, clip), model.dim, None, chunk, last=False)
 
 
 LAST_CHUNK = 200_000
@@ -246,30 +299,18 @@ LAST_CHUNK = 200_000
 
 def last_wins_update(model: FactorModel, rows: DataFrame, biases: DataFrame,
                      head: int = HEAD, lr: float = HEAD_LR, reg: float = HEAD_REG,
-                     clip: float = HEAD_CLIP, chunk: int = LAST_CHUNK,
-                     window_rows: int = WINDOW_ROWS) -> FactorModel:
+                     clip: float = HEAD_CLIP, chunk: int = LAST_CHUNK) -> FactorModel:
     """Head factors from chunk-start snapshots: every row of a chunk computes
     a new head for its user and movie from the chunk-start values, and an id
     keeps the one of its last row in the chunk.  ``biases`` (``side, id,
     bias``) are fixed in the error and kept in the model."""
-    vm = replicate(model, 1)
-    b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
-    rule = StepRule(lr, reg, clip, chunk=chunk, combine="last")
-    vm = ordered_factor_update(vm, rows, {0: rule}, {0: min(head, model.dim)}, b, window_rows)
-    return VariantModel(materialize(set_biases(vm.users, b, "user")),
-                        materialize(set_biases(vm.movies, b, "movie")), model.mu, model.dim, [0]).one(0)
+    return _chunked(model, rows, StepRule(lr, reg, clip), min(head, model.dim), biases, chunk, last=True)
 
 
 def head_pass(model: FactorModel, rows: DataFrame, biases: DataFrame,
-              variant: HeadVariant = HeadVariant(), window_rows: int = WINDOW_ROWS,
-              cut=materialize) -> FactorModel:
-    """One ordered head pass over ``rows`` with the given ``biases``
-    (``side, id, bias``) fixed in the error; the model keeps those biases
-    (ids without one get 0).  ``cut`` as in :func:`ordered_factor_update`."""
-    vm = replicate(model, 1)
-    b = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
-    vm = ordered_factor_update(vm, rows, {0: StepRule(variant.lr, variant.reg, variant.clip)},
-                               {0: min(variant.head, model.dim)}, b, window_rows, cut)
-    return VariantModel(cut(set_biases(vm.users, b, "user")),
-                        cut(set_biases(vm.movies, b, "movie")),
-                        vm.mu, vm.dim, vm.variants).one(0)
+              variant: HeadVariant = HeadVariant(), window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Changed heads (``side, id, head``) of one ordered head pass over
+    ``rows`` with the given ``biases`` (``side, id, bias``) fixed in the error."""
+    fixed = biases.select(F.lit(0).alias("variant"), "side", "id", "bias")
+    return ordered_heads(model, rows, {0: StepRule(variant.lr, variant.reg, variant.clip)},
+                         {0: min(variant.head, model.dim)}, fixed, window_rows).drop("variant")

@@ -10,12 +10,7 @@ fixed biases)::
     b'  = b + lr*(e - reg*b)                      learned biases only
 
 Each step reads the values left by the previous steps of the same user and
-item, so a pass is a chain of dependencies.  The distributed plan follows
-stratified SGD (Gemulla et al., KDD 2011): users and items are hashed into
-``B`` blocks; stratum ``s`` holds the block pairs ``(b, (b + s) mod B)``,
-which share no user or item, so the ``B`` tasks of a stratum run in
-parallel and an epoch is ``B`` strata.  ``B = 1`` keeps the exact
-sequential order of the whole pass.
+item, so a pass is a chain of dependencies.
 
 Inside a task, rows are processed level by level: a row's level is one more
 than the last level of its user and of its item, so the rows of one level
@@ -28,81 +23,45 @@ as one more grouping key.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from strata.session import materialize
-
-VECTOR_SCHEMA = "variant int, side string, id long, bias double, vec array<double>"
-STATS_SIDE = "stats"      # one extra output row per task: id = rows, bias = sum of squared errors
-
-# rows per block when the block count is chosen from the data size
-ROWS_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
 class StepRule:
     """Settings of one variant: learning rate, regularisation, error clip
-    (``None`` for none), whether biases are learned, and passes over the
-    rows (each pass in the rows' order).  With ``chunk``, consecutive runs
-    of that many rows all read the values from the start of their run, and
-    an id with several rows in a run adds their steps (``combine='sum'``)
-    or keeps its last row's result (``'last'``).  With ``shuffle_seed``,
-    each epoch visits the rows in a permutation seeded by the seed, the
-    epoch number and the block; ``epochs`` epochs run inside the task.
-    With ``val_mu``, rows of kind 1 are validation rows scored after every
-    epoch, and with ``patience`` the task stops early and returns the
-    vectors of its best epoch (this needs every vector in one task)."""
+    (``None`` for none), whether biases are learned, and ordered passes over
+    the rows.  Epochs that reshuffle the rows do so by ``shuffle_seed``."""
 
     lr: float
     reg: float
     clip: float | None = None
     learn_bias: bool = False
     passes: int = 1
-    chunk: int | None = None     # rows per snapshot chunk; None for sequential steps
-    combine: str = "sum"         # chunk rule for an id with several rows: 'sum' or 'last'
-    shuffle_seed: int | None = None   # reshuffle the rows of every epoch with this seed
-    epochs: int = 1              # epochs run inside one task
-    first_epoch: int = 1         # number of the first of those epochs (seeds the shuffle)
-    # validation inside the task, for rows of kind 1: prediction is
-    # clip(scale * (mu + b_u + b_i + p.q), lo, hi) and t holds the observed score
-    val_mu: float | None = None
-    val_scale: float = 1.0
-    val_lo: float = float("-inf")
-    val_hi: float = float("inf")
-    patience: int = 0            # stop after this many epochs without improvement (0: never)
-    min_delta: float = 1e-4
+    shuffle_seed: int = 0
 
 
 def levels(u: np.ndarray, i: np.ndarray) -> np.ndarray:
-    """Dependency level of each row of a sequence of (user, item) index
-    pairs: rows on one level share no user and no item, and every row comes
-    after the rows it depends on."""
-    last_u = np.full(int(u.max()) + 1 if len(u) else 0, -1, dtype=np.int64)
-    last_i = np.full(int(i.max()) + 1 if len(i) else 0, -1, dtype=np.int64)
+    """Dependency level of each row of a sequence of (user, item) pairs:
+    rows on one level share no user and no item, and every row comes after
+    the rows it depends on."""
+    last_u: dict[int, int] = {}
+    last_i: dict[int, int] = {}
     out = np.empty(len(u), dtype=np.int64)
     for k, (a, b) in enumerate(zip(u.tolist(), i.tolist())):
-        lv = max(last_u[a], last_i[b]) + 1
-        out[k] = lv
-        last_u[a] = lv
-        last_i[b] = lv
+        out[k] = last_u[a] = last_i[b] = max(last_u.get(a, -1), last_i.get(b, -1)) + 1
     return out
 
 
-def run_pass(P: np.ndarray, Q: np.ndarray, bu: np.ndarray, bi: np.ndarray,
-             u: np.ndarray, i: np.ndarray, t: np.ndarray, rule: StepRule) -> tuple[float, int]:
-    """Apply the rows ``(u[k], i[k], t[k])`` in order, in place.  Returns
-    the sum of squared unclipped errors seen before each step, and rows."""
-    if len(u) == 0:
-        return 0.0, 0
-    lv = levels(u, i)
-    order = np.argsort(lv, kind="stable")
-    bounds = np.flatnonzero(np.diff(lv[order])) + 1
+def step_levels(P: np.ndarray, Q: np.ndarray, bu: np.ndarray, bi: np.ndarray, u: np.ndarray,
+                i: np.ndarray, t: np.ndarray, level: np.ndarray, rule: StepRule) -> float:
+    """Apply the rows ``(u[k], i[k], t[k])`` level by level, in place.
+    Returns the sum of squared unclipped errors seen before each step."""
+    order = np.argsort(level, kind="stable")
+    bounds = np.flatnonzero(np.diff(level[order])) + 1
     sse = 0.0
     for rows in np.split(order, bounds):
         a, b = u[rows], i[rows]
@@ -119,165 +78,36 @@ def run_pass(P: np.ndarray, Q: np.ndarray, bu: np.ndarray, bi: np.ndarray,
         if rule.learn_bias:
             bu[a] = bu[a] + rule.lr * (e - rule.reg * bu[a])
             bi[b] = bi[b] + rule.lr * (e - rule.reg * bi[b])
-    return sse, len(u)
+    return sse
 
 
-def _last_of_each(ids: np.ndarray) -> np.ndarray:
-    """Positions of the last occurrence of each distinct value."""
-    _, first_from_end = np.unique(ids[::-1], return_index=True)
-    return len(ids) - 1 - first_from_end
-
-
-def run_chunks(P: np.ndarray, Q: np.ndarray, u: np.ndarray, i: np.ndarray, t: np.ndarray,
-               rule: StepRule) -> tuple[float, int]:
-    """Snapshot steps in chunks of ``rule.chunk`` consecutive rows, in place."""
-    sse = 0.0
-    for start in range(0, len(u), rule.chunk):
-        a, b = u[start:start + rule.chunk], i[start:start + rule.chunk]
-        p, q = P[a], Q[b]
-        e = t[start:start + rule.chunk] - np.einsum("ij,ij->i", p, q)
-        sse += float(np.dot(e, e))
-        if rule.clip is not None:
-            e = np.clip(e, -rule.clip, rule.clip)
-        dp = rule.lr * (e[:, None] * q - rule.reg * p)
-        dq = rule.lr * (e[:, None] * p - rule.reg * q)
-        if rule.combine == "sum":
-            np.add.at(P, a, dp)
-            np.add.at(Q, b, dq)
-        else:
-            la, lb = _last_of_each(a), _last_of_each(b)
-            P[a[la]] = p[la] + dp[la]
-            Q[b[lb]] = q[lb] + dq[lb]
-    return sse, len(u)
-
-
-def _validation_sse(P, Q, bu, bi, vu, vi, score, rule: StepRule) -> tuple[float, int]:
-    """Squared error of clipped, rescaled predictions; an id the model has
-    not seen (index -1) adds zero bias and zero factors."""
-    ku, ki = vu >= 0, vi >= 0
-    raw = np.full(len(score), rule.val_mu)
-    raw[ku] += bu[vu[ku]]
-    raw[ki] += bi[vi[ki]]
-    both = ku & ki
-    raw[both] += np.einsum("ij,ij->i", P[vu[both]], Q[vi[both]])
-    pred = np.clip(rule.val_scale * raw, rule.val_lo, rule.val_hi)
-    err = pred - score
-    return float(np.dot(err, err)), len(score)
-
-
-def _stack(vecs: pd.Series) -> np.ndarray:
-    if len(vecs) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in vecs])
+def run_pass(P: np.ndarray, Q: np.ndarray, bu: np.ndarray, bi: np.ndarray,
+             u: np.ndarray, i: np.ndarray, t: np.ndarray, rule: StepRule) -> tuple[float, int]:
+    """Apply the rows in order, in place.  Returns the sum of squared errors, and rows."""
+    if len(u) == 0:
+        return 0.0, 0
+    return step_levels(P, Q, bu, bi, u, i, t, levels(u, i), rule), len(u)
 
 
-def _kernel(rules: dict[int, StepRule]):
+def _in_order(rules: dict[int, StepRule]):
     def run(rows: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if len(vectors) == 0:
-            return pd.DataFrame({"variant": [], "side": [], "id": [], "bias": [], "vec": []})
-        variant = int(vectors["variant"].iloc[0])
-        rule = rules[variant]
-        users = vectors[vectors["side"] == "user"].reset_index(drop=True)
-        items = vectors[vectors["side"] == "item"].reset_index(drop=True)
-        P, Q = _stack(users["vec"]), _stack(items["vec"])
-        bu = users["bias"].to_numpy(dtype=np.float64).copy()
-        bi = items["bias"].to_numpy(dtype=np.float64).copy()
-        rows = rows.sort_values("ord", kind="stable")
-        val = None
-        if "kind" in rows.columns:
-            val = rows[rows["kind"] == 1]
-            rows = rows[rows["kind"] == 0]
-        u = pd.Index(users["id"]).get_indexer(rows["uid"])
-        i = pd.Index(items["id"]).get_indexer(rows["iid"])
+            return vectors[["variant", "side", "id", "later", "vec"]]
+        rows = rows.sort_values("ord")
+        sides = [vectors[vectors["side"] == side] for side in ("user", "item")]
+        P, Q = (np.stack(side["vec"].to_list()) if len(side) else np.zeros((0, 0)) for side in sides)
+        u, i = (pd.Index(side["id"]).get_indexer(rows[ids]) for side, ids in zip(sides, ("uid", "iid")))
         if (u < 0).any() or (i < 0).any():
-            raise ValueError("a rating refers to a vector that was not sent to its block")
-        t = rows["t"].to_numpy(dtype=np.float64)
-        blk = int(rows["blk"].iloc[0]) if len(rows) else 0
-        if val is not None:
-            vu = pd.Index(users["id"]).get_indexer(val["uid"])
-            vi = pd.Index(items["id"]).get_indexer(val["iid"])
-            vscore = val["t"].to_numpy(dtype=np.float64)
-        stats, best, misses = [], None, 0
-        for ep in range(rule.first_epoch, rule.first_epoch + rule.epochs):
-            if rule.shuffle_seed is not None:
-                perm = np.random.default_rng([rule.shuffle_seed, ep, blk]).permutation(len(t))
-                uu, ii, tt = u[perm], i[perm], t[perm]
-            else:
-                uu, ii, tt = u, i, t
-            sse, n = 0.0, 0
-            for _ in range(rule.passes):
-                if rule.chunk:
-                    s, c = run_chunks(P, Q, uu, ii, tt, rule)
-                else:
-                    s, c = run_pass(P, Q, bu, bi, uu, ii, tt, rule)
-                sse, n = sse + s, n + c
-            vse, vn = float("nan"), 0
-            if val is not None and rule.val_mu is not None:
-                vse, vn = _validation_sse(P, Q, bu, bi, vu, vi, vscore, rule)
-            stats.append((ep, n, sse, vse, vn))
-            if rule.patience > 0 and val is not None:
-                vr = math.sqrt(vse / vn) if vn else float("nan")
-                if best is None or vr < best[0] - rule.min_delta:
-                    best, misses = (vr, P.copy(), Q.copy(), bu.copy(), bi.copy()), 0
-                else:
-                    misses += 1
-                    if misses >= rule.patience:
-                        break
-        if best is not None:
-            _, P, Q, bu, bi = best
-        out = pd.DataFrame({
-            "variant": variant,
-            "side": ["user"] * len(users) + ["item"] * len(items) + [STATS_SIDE] * len(stats),
-            "id": np.concatenate([users["id"].to_numpy(), items["id"].to_numpy(),
-                                  [st[1] for st in stats]]).astype(np.int64),
-            "bias": np.concatenate([bu, bi, [st[2] for st in stats]]),
-            "vec": list(P) + list(Q) + [np.array([float(st[0]), st[3], float(st[4])]) for st in stats],
-        })
-        return out
+            raise ValueError("a rating refers to a vector that was not sent with it")
+        none = np.zeros(0)
+        run_pass(P, Q, none, none, u, i, rows["t"].to_numpy(np.float64), rules[int(vectors["variant"].iloc[0])])
+        return pd.concat([side.assign(vec=list(vecs)) for side, vecs in zip(sides, (P, Q))])[["variant", "side", "id", "later", "vec"]]
     return run
 
 
-def block_count(rows: int, rows_per_block: int = ROWS_PER_BLOCK) -> int:
-    return max(1, math.ceil(rows / rows_per_block))
-
-
-def sgd_epoch(rows: DataFrame, vectors: DataFrame, rules: dict[int, StepRule],
-              blocks: int = 1, cut=materialize) -> tuple[DataFrame, DataFrame]:
-    """One epoch (``rule.passes`` ordered passes) of every variant.
-
-    ``rows``: ``variant, ord, uid, iid, t`` (``ord`` orders the steps);
-    ``vectors``: ``variant, side ('user'|'item'), id, bias, vec`` with a row
-    for every id the rows use.  Returns the vectors after the epoch (only
-    ids present in ``vectors``) and one stats row per task and epoch
-    (``variant, epoch, n, sse``).  Each stratum's result goes through ``cut``: by default a
-    reliable checkpoint, which also cuts the lineage between strata; a
-    caller that checkpoints every few epochs passes a persist instead.
-    """
-    B = max(1, int(blocks))
-    ub = F.pmod(F.xxhash64(F.col("uid")), F.lit(B)).cast("int")
-    ib = F.pmod(F.xxhash64(F.col("iid")), F.lit(B)).cast("int")
-    rows = rows.withColumn("_ub", ub).withColumn("_ib", ib)
-    vb = F.pmod(F.xxhash64(F.col("id")), F.lit(B)).cast("int")
-    stats = []
-    for s in range(B):
-        part = rows.filter(F.pmod(F.col("_ib") - F.col("_ub"), F.lit(B)) == s) \
-                   .withColumn("blk", F.col("_ub"))
-        # users keep their block; items join the user block they pair with in this stratum
-        v = vectors.withColumn("_vb", vb).withColumn(
-            "blk", F.when(F.col("side") == "user", F.col("_vb"))
-                    .otherwise(F.pmod(F.col("_vb") - F.lit(s), F.lit(B)))).drop("_vb")
-        out = cut(
-            part.select("variant", "blk", "ord", "uid", "iid", "t", *(["kind"] if "kind" in rows.columns else []))
-                .groupBy("variant", "blk")
-                .cogroup(v.groupBy("variant", "blk"))
-                .applyInPandas(_kernel(rules), VECTOR_SCHEMA))
-        stats.append(out.filter(F.col("side") == STATS_SIDE)
-                        .select("variant", F.element_at("vec", 1).cast("int").alias("epoch"),
-                                F.col("id").alias("n"), F.col("bias").alias("sse"),
-                                F.element_at("vec", 2).alias("val_sse"),
-                                F.element_at("vec", 3).cast("long").alias("val_n")))
-        vectors = out.filter(F.col("side") != STATS_SIDE)
-    all_stats = stats[0]
-    for st in stats[1:]:
-        all_stats = all_stats.unionByName(st)
-    return vectors, all_stats
+def ordered_steps(rows: DataFrame, vectors: DataFrame, rules: dict[int, StepRule]) -> DataFrame:
+    """``vectors`` (``variant, side ('user'|'item'), id, later, vec``) after one pass over
+    ``rows`` (``variant, ord, uid, iid, t``) in the order of ``ord``.  Each
+    variant is one task, which holds its rows and vectors; ``later`` comes back as it was."""
+    return (rows.groupBy("variant").cogroup(vectors.groupBy("variant"))
+                .applyInPandas(_in_order(rules), "variant int, side string, id long, later array<int>, vec array<double>"))

@@ -37,26 +37,43 @@ STAR_LO, STAR_HI = 0.5, 5.0
 
 def score_variants(pairs: DataFrame, vm: VariantModel) -> DataFrame:
     """Score ``pairs`` (``user_id, movie_id, rating``) under every variant:
-    ``variant, ..., known, prediction``."""
-    r = pairs.select(F.explode(F.array(*[F.lit(v) for v in vm.variants])).alias("variant"), "*")
-    u = vm.users.select("variant", F.col("id").alias("user_id"), F.col("bias").alias("_bu"),
-                        F.col("factors").alias("_p"))
-    m = vm.movies.select("variant", F.col("id").alias("movie_id"), F.col("bias").alias("_bi"),
-                         F.col("factors").alias("_q"))
-    j = r.join(u, ["variant", "user_id"], "left").join(m, ["variant", "movie_id"], "left")
-    known = F.col("_p").isNotNull() & F.col("_q").isNotNull()
-    raw = F.lit(vm.mu) + F.col("_bu") + F.col("_bi") + array_dot(F.col("_p"), F.col("_q"))
-    return (j.withColumn("known", known)
-             .withColumn("prediction", F.when(known, clip_keep_nan(raw, STAR_LO, STAR_HI))
-                                        .otherwise(F.lit(vm.mu)))
-             .drop("_bu", "_bi", "_p", "_q"))
+    ``variant, ..., known, prediction``.
+
+    Factors that no variant of a size changes add the same to all of them, so
+    their product is taken once per pair; only the first factors are joined
+    per variant."""
+    sizes = sorted(set(vm.sizes.values()))
+    rest = lambda h: array_dot(F.slice("_p", h + 1, vm.base.dim), F.slice("_q", h + 1, vm.base.dim))
+    once = (pairs.join(vm.base.users.select(F.col("id").alias("user_id"), F.col("factors").alias("_p")), "user_id", "left")
+                 .join(vm.base.movies.select(F.col("id").alias("movie_id"), F.col("factors").alias("_q")), "movie_id", "left")
+                 .withColumn("known", F.col("_p").isNotNull() & F.col("_q").isNotNull())
+                 .withColumn("_rest", F.array(*[rest(h) for h in sizes])).drop("_p", "_q"))
+    every = F.explode(F.array(*[F.struct(F.lit(v).alias("variant"), F.lit(h).alias("size"), F.lit(sizes.index(h)).alias("at"))
+                                for v, h in vm.sizes.items()]))
+
+    def heads(vectors: DataFrame, side: str, key: str, bias: str, head: str) -> DataFrame:
+        mine = lambda df: df.filter(F.col("side") == side).drop("side")
+        return (vectors.select("id", "factors", every.alias("v"))
+                       .select("id", "v.variant", F.slice("factors", 1, F.col("v.size")).alias("start"))
+                       .join(mine(vm.heads), ["variant", "id"], "left").join(mine(vm.biases), ["variant", "id"], "left")
+                       .select("variant", F.col("id").alias(key), F.coalesce("bias", F.lit(0.0)).alias(bias),
+                               F.coalesce("head", "start").alias(head)))
+
+    joined = (once.select("*", every.alias("_v")).withColumn("variant", F.col("_v.variant"))
+                  .join(heads(vm.base.users, "user", "user_id", "_bu", "_p"), ["variant", "user_id"], "left")
+                  .join(heads(vm.base.movies, "movie", "movie_id", "_bi", "_q"), ["variant", "movie_id"], "left"))
+    raw = (F.lit(vm.base.mu) + F.col("_bu") + F.col("_bi") + array_dot(F.col("_p"), F.col("_q"))
+           + F.get("_rest", F.col("_v.at")))
+    return (joined.withColumn("prediction", F.when(F.col("known"), clip_keep_nan(raw, STAR_LO, STAR_HI))
+                                             .otherwise(F.lit(vm.base.mu)))
+                  .drop("_bu", "_bi", "_p", "_q", "_v", "_rest"))
 
 
 def variant_rmse(inp: StoredModelInputs, vm: VariantModel) -> dict[int, float]:
     rows = (score_variants(inp.test_rows(), vm).groupBy("variant")
             .agg(rmse_column(F.col("prediction"), F.col("rating")).alias("rmse")).collect())
     got = {int(r["variant"]): float(r["rmse"]) for r in rows}
-    return {v: got.get(v, float("inf")) for v in vm.variants}
+    return {v: got.get(v, float("inf")) for v in vm.sizes}
 
 
 def _rows(inp: StoredModelInputs) -> DataFrame:

@@ -57,16 +57,5 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as a table in a new folder of ``job`` and read it back.
-
-    For loops that join their own last result: a checkpoint keeps the size
-    estimate of the plan behind it, which such joins square in every round; a
-    table has its true size."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

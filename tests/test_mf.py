@@ -1,7 +1,8 @@
-"""Matrix factorisation: the in-task epoch loop equals one job per epoch,
-and starting factors follow the requested normal distribution."""
+"""Matrix factorisation: settings don't influence each other, early stopping
+keeps the best epoch, and starting factors follow the requested normal distribution."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import mf
@@ -15,47 +16,33 @@ def _ratings(spark, n=300, seed=4):
                 .withColumn("r", F.col("score") / 10)
 
 
-def _vectors(fit):
-    return {(r["side"], r["id"]): (r["bias"], np.array(r["vec"])) for r in fit.variant(0).collect()}
-
-
-def test_one_job_equals_job_per_epoch(spark):
+def test_a_setting_gives_the_same_model_alone_and_in_a_grid(spark):
     train = _ratings(spark)
     val = _ratings(spark, 40, 9).select("user_id", "item_id", "score")
-    s = [mf.MFSettings(rank=4)]
-    fast = mf.fit(train, s, 3, val)
-    slow = mf.fit(train, s, 3, val, record_curve=True, in_task=False)
-    a, b = _vectors(fast), _vectors(slow)
-    assert a.keys() == b.keys()
-    for k in a:
-        assert abs(a[k][0] - b[k][0]) < 1e-12
-        np.testing.assert_allclose(a[k][1], b[k][1], rtol=1e-10, atol=1e-12)
-    assert [h[0] for h in fast.history[0]] == [1, 2, 3]
-    assert [round(h[1], 9) for h in fast.history[0]] == [round(h[1], 9) for h in slow.history[0]]
-    assert abs(fast.history[0][-1][2] - slow.history[0][-1][2]) < 1e-9
+    grid = [mf.MFSettings(rank=r, reg=g) for r in (2, 4, 5) for g in (0.05, 0.1, 0.2)]
+    together, alone = mf.fit(train, grid, 3, val), mf.fit(train, grid[4:5], 3, val)
+    vectors = {(r["side"], r["id"]): (r["bias"], r["vec"]) for r in together.variant(4).collect()}
+    assert vectors == {(r["side"], r["id"]): (r["bias"], r["vec"]) for r in alone.variant(0).collect()}
+    assert [h[:2] for h in together.history[4]] == [h[:2] for h in alone.history[0]]
+    assert [h[0] for h in alone.history[0]] == [1, 2, 3]
+    scored = mf.score(val.withColumn("variant", F.lit(0)), alone.vectors, alone.mu, 10.0, 10.0, 100.0).toPandas()
+    rmse = np.sqrt(((scored.prediction - scored.score) ** 2).mean())
+    assert alone.history[0][-1][2] == pytest.approx(rmse, rel=1e-12) == together.history[4][-1][2]
 
 
 def test_early_stopping_keeps_best_epoch(spark):
     train = _ratings(spark)
     val = _ratings(spark, 40, 9).select("user_id", "item_id", "score")
-    fit = mf.fit(train, [mf.MFSettings(rank=4, lr=0.2)], 30, val, patience=2, min_delta=1e-4)
-    jobs = mf.fit(train, [mf.MFSettings(rank=4, lr=0.2)], 30, val, patience=2, min_delta=1e-4,
-                  in_task=False)
-    assert fit.best_epoch == jobs.best_epoch
-    assert [h[0] for h in fit.history[0]] == [h[0] for h in jobs.history[0]]
-    for (_, a, b), (_, c, d) in zip(fit.history[0], jobs.history[0]):
-        assert abs(a - c) < 1e-9 and abs(b - d) < 1e-9
-    x, y = _vectors(fit), _vectors(jobs)
-    for k in x:
-        np.testing.assert_allclose(x[k][1], y[k][1], rtol=1e-10, atol=1e-12)
-    h = fit.history[0]
-    best = fit.best_epoch[0]
-    improving, best_val = [], float("inf")
+    fit = mf.fit(train, [mf.MFSettings(rank=4, lr=0.2)], 20, val, patience=2, min_delta=1e-4)
+    h, best = fit.history[0], fit.best_epoch[0]
+    best_val = float("inf")
     for e, _, v in h:
         if v < best_val - 1e-4:
             best_val, last_improving = v, e
     assert best == last_improving
-    assert len(h) == 30 or len(h) - best == 2
+    assert [e for e, *_ in h] == list(range(1, len(h) + 1)) and (len(h) == 20 or len(h) - best == 2)
+    again = mf.fit(train, [mf.MFSettings(rank=4, lr=0.2)], best)
+    assert {tuple(r[:4]): r["vec"] for r in again.vectors.collect()} == {tuple(r[:4]): r["vec"] for r in fit.vectors.collect()}
 
 
 def test_initial_factors_are_seeded_normals(spark):

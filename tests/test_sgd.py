@@ -2,7 +2,6 @@
 incremental rules equal brute-force NumPy versions of their definitions."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +10,8 @@ from strata.operators.incremental import (
     replay_update,
 )
 from strata.operators.models import FactorModel
-from strata.operators.sgd import StepRule, levels, run_pass, sgd_epoch
+from strata.operators.sgd import StepRule, levels, run_pass
+from strata.operators.stratified import VECTOR_SCHEMA, epoch_errors, factors_only, rating_strata, train_epoch
 
 
 def sequential(P, Q, bu, bi, u, i, t, rule):
@@ -75,35 +75,41 @@ def _dense(model):
 
 
 @pytest.mark.parametrize("blocks", [1, 3])
-def test_sgd_epoch_blocks_equal_sequential_in_stratum_order(spark, blocks):
+def test_epoch_equals_sequential_loop_in_stratum_order(spark, blocks):
     rng = np.random.default_rng(5)
-    rows = [(0, float(k), int(rng.integers(0, 9)), int(rng.integers(50, 58)), float(rng.normal()))
-            for k in range(200)]
-    df = spark.createDataFrame(rows, "variant int, ord double, uid long, iid long, t double")
-    vec = ([(0, "user", u, 0.0, [float(x) for x in rng.normal(size=3)]) for u in range(9)]
-           + [(0, "item", m, 0.0, [float(x) for x in rng.normal(size=3)]) for m in range(50, 58)])
-    vdf = spark.createDataFrame(vec, "variant int, side string, id long, bias double, vec array<double>")
-    rule = StepRule(0.05, 0.01, 2.0)
-    out, stats = sgd_epoch(df, vdf, {0: rule}, blocks)
-    got = {(r["side"], r["id"]): np.array(r["vec"]) for r in out.collect()}
-    # expected: strata in order; inside a stratum blocks are independent, rows in ord order
-    keys = pd.DataFrame(rows, columns=["variant", "ord", "uid", "iid", "t"])
-    hb = spark.createDataFrame([(int(x),) for x in range(60)], "x long").select(
-        "x", F.pmod(F.xxhash64("x"), F.lit(blocks)).alias("b")).collect()
-    block = {r["x"]: r["b"] for r in hb}
-    keys["s"] = [(block[m] - block[u]) % blocks for u, m in zip(keys.uid, keys.iid)]
-    keys = keys.sort_values(["s", "ord"], kind="stable")
-    U = {u: np.array(v) for _, s, u, _, v in vec if s == "user"}
-    M = {m: np.array(v) for _, s, m, _, v in vec if s == "item"}
-    for _, r in keys.iterrows():
-        p, q = U[r.uid].copy(), M[r.iid].copy()
-        e = np.clip(r.t - p @ q, -2, 2)
-        U[r.uid], M[r.iid] = p + 0.05 * (e * q - 0.01 * p), q + 0.05 * (e * p - 0.01 * q)
-    for u, v in U.items():
-        np.testing.assert_allclose(got[("user", u)], v, rtol=1e-9, atol=1e-12)
-    for m, v in M.items():
-        np.testing.assert_allclose(got[("item", m)], v, rtol=1e-9, atol=1e-12)
-    assert sum(r["n"] for r in stats.collect()) == 200
+    rows = [(k, int(rng.integers(0, 9)), int(rng.integers(50, 58)), float(rng.normal())) for k in range(200)]
+    df = spark.createDataFrame(rows, "seq long, uid long, iid long, t double")
+    vec = ([(0, "user", u, 0.1, [float(x) for x in rng.normal(size=3)]) for u in range(9)]
+           + [(0, "item", m, 0.2, [float(x) for x in rng.normal(size=3)]) for m in range(50, 58)])
+    # a second model of another width trains beside the first
+    wide = [(1, side, i, b, [*v, 1.0]) for _, side, i, b, v in vec]
+    rules = {0: StepRule(0.05, 0.01, None, True, shuffle_seed=3), 1: StepRule(0.1, 0.0, None, True, shuffle_seed=3)}
+    strata = rating_strata(df, blocks)
+    out = train_epoch(strata, spark.createDataFrame(vec + wide, VECTOR_SCHEMA), rules, 4)
+    alone = train_epoch(strata, spark.createDataFrame(vec, VECTOR_SCHEMA), rules, 4)
+    keyed = lambda df: {(r["side"], r["id"]): (r["bias"], r["vec"]) for r in factors_only(df).where("variant = 0").collect()}
+    got = keyed(out)
+    assert got == keyed(alone)
+    block = {r["x"]: r["b"] for r in spark.range(60).select(
+        F.col("id").alias("x"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("b")).collect()}
+    U = {i: [b, np.array(v)] for _, s, i, b, v in vec if s == "user"}
+    M = {i: [b, np.array(v)] for _, s, i, b, v in vec if s == "item"}
+    sse = 0.0
+    for s in np.random.default_rng(4).permutation(blocks).tolist():
+        for b in range(blocks):
+            cell = [r for r in rows if block[r[1]] == b and (block[r[2]] - b) % blocks == s]
+            for k in np.random.default_rng([3, 4, s, b]).permutation(len(cell)):
+                _, u, m, t = cell[k]
+                (bu, p), (bm, q) = U[u], M[m]
+                e = t - (bu + bm + p @ q)
+                sse += e * e
+                U[u] = [bu + 0.05 * (e - 0.01 * bu), p + 0.05 * (e * q - 0.01 * p)]
+                M[m] = [bm + 0.05 * (e - 0.01 * bm), q + 0.05 * (e * p - 0.01 * q)]
+    for side, vecs in (("user", U), ("item", M)):
+        for i, (b, v) in vecs.items():
+            np.testing.assert_allclose([got[side, i][0], *got[side, i][1]], [b, *v], rtol=1e-9, atol=1e-12)
+    errors = {(r["variant"], r["epoch"]): r["rmse"] for r in epoch_errors(out).collect()}
+    assert errors[0, 4] == pytest.approx(np.sqrt(sse / 200), rel=1e-9)
 
 
 def test_head_update_matches_definition(spark):
@@ -164,12 +170,11 @@ def test_minibatch_and_last_wins_match_definition(spark):
             U[k] = U[k] + d
         for k, d in dM.items():
             M[k] = M[k] + d
-    for window in (1, 15, 1000):     # whole chunks at least: 7, 14 and all rows
-        GU, GM = _dense(minibatch_update(model, df, chunk=7, window_rows=window))
-        for k in U:
-            np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
-        for k in M:
-            np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
+    GU, GM = _dense(minibatch_update(model, df, chunk=7))
+    for k in U:
+        np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
+    for k in M:
+        np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
     # last wins: chunks of 10, head 3, zero biases
     zero = spark.createDataFrame([], "side string, id long, bias double")
     U, M = {k: v.copy() for k, v in U0.items()}, {k: v.copy() for k, v in M0.items()}
@@ -184,12 +189,11 @@ def test_minibatch_and_last_wins_match_definition(spark):
             U[k] = np.concatenate([v, U[k][3:]])
         for k, v in nM.items():
             M[k] = np.concatenate([v, M[k][3:]])
-    for window in (10, 1000):
-        GU, GM = _dense(last_wins_update(model, df, zero, head=3, chunk=10, window_rows=window))
-        for k in U:
-            np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
-        for k in M:
-            np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
+    GU, GM = _dense(last_wins_update(model, df, zero, head=3, chunk=10))
+    for k in U:
+        np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
+    for k in M:
+        np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
 
 
 def test_replay_runs_two_passes_without_clip(spark):
