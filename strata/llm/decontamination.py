@@ -18,6 +18,8 @@ from strata.session import materialize
 MASKS = ((0, 1, 2, 5, 6, 8), (0, 1, 3, 8, 9, 10), (0, 1, 2, 4, 6, 7))
 STRETCH = 15  # tokens that a reported overlap spans at least
 AGREE = 12  # of them that are equal
+ALONE = 5  # items under so many tokens say nothing inside a longer text and count as a whole text only
+PIECE = 2048  # tokens of a document that are compared at a time
 BROADCAST_ROWS = 200_000  # of seeds or hits, a few numbers each
 BROADCAST_CHARS = 20_000_000  # of benchmark items
 
@@ -27,17 +29,23 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def seeds(texts: DataFrame, key: str) -> DataFrame:
-    """Hashes of all windows of ``texts`` (``key, text``) under all masks: ``key, seed, at``.
+def hashed_tokens(text: Column) -> Column:
+    return F.transform(tokens(text), lambda token: F.xxhash64(token))
 
-    Tokens are hashed once per text; the windows are then cut and hashed in
-    generated code, without an array of windows.
+
+def seeds(hashed: DataFrame, key: str, short: list[int]) -> DataFrame:
+    """Hashes of all windows of ``hashed`` (``key, t``: token hashes): ``key, seed, at``.
+
+    Windows count under all masks, and whole at the lengths of ``short``.  They
+    are cut and hashed in generated code, without an array of windows.
     """
-    hashed = texts.select(key, F.transform(tokens(F.col("text")), lambda token: F.xxhash64(token)).alias("t"))
-    last = F.size("t") - min(mask[-1] for mask in MASKS) - 1
+    last = F.size("t") - min([mask[-1] + 1 for mask in MASKS] + short)
     windows = hashed.select(key, "t", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
     under = [F.xxhash64(F.lit(i), *[F.get("t", F.col("at") + p) for p in mask]) for i, mask in enumerate(MASKS)]
-    return windows.select(key, "at", F.explode(F.array(*under)).alias("seed"))
+    for n in short:
+        fits = F.size("t") == n if n < ALONE else F.col("at") + n <= F.size("t")
+        under.append(F.when(fits, F.xxhash64(F.lit(-n), *[F.get("t", F.col("at") + p) for p in range(n)])))
+    return windows.select(key, "at", F.explode(F.array(*under)).alias("seed")).where("seed is not null")
 
 
 def _small(df: DataFrame, measure: str = "count(1)", most: int = BROADCAST_ROWS) -> DataFrame:
@@ -52,28 +60,45 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     which at least 12 are equal, place by place: ``doc_id, item_id``,
     ``doc_token`` (where the item would start in the document; negative if
     its beginning is missing) and ``equal_tokens``, for the best alignment.
-    Items under 15 tokens and null texts are never reported; repeated rows and
-    ids give one row per distinct pair; other columns are ignored.
+    Items under 15 tokens are found where they occur whole and unchanged; those
+    under 5 only in a text that holds nothing else.  Texts without a token and
+    null texts are never reported; repeated rows and ids give one row per
+    distinct pair; other columns are ignored.
     """
-    items = materialize(benchmark.where("text is not null").select("item_id", tokens(F.col("text")).alias("item"))
-                        .where(F.size("item") >= STRETCH).distinct())
-    known = materialize(seeds(items.select("item_id", F.array_join("item", " ").alias("text")), "item_id")
-                        .withColumnRenamed("at", "item_at").distinct())
-    hits = materialize(seeds(docs, "doc_id").join(_small(known), "seed")
-                              .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_token")).distinct())
+    items = materialize(benchmark.where("text is not null").select("item_id", hashed_tokens(F.col("text")).alias("item"))
+                        .where("size(item) > 0").distinct())
+    sizes = items.where(F.size("item") < STRETCH).select(F.size("item").alias("n")).distinct()
+    short = sorted(r["n"] for r in sizes.collect())  # 14 lengths at most
+    whole = F.size("item") < STRETCH
+    known = seeds(items.where(~whole).select("item_id", F.col("item").alias("t")), "item_id", []).withColumnRenamed("at", "item_at")
+    for n in short:
+        own = items.where(F.size("item") == n)
+        known = known.unionByName(own.select("item_id", F.lit(0).alias("item_at"), F.xxhash64(
+            F.lit(-n), *[F.get("item", F.lit(p)) for p in range(n)]).alias("seed")))
+    known = materialize(known.distinct())
+    texts = docs.select("doc_id", hashed_tokens(F.col("text")).alias("t"))
     begin = F.greatest(F.col("doc_token"), F.lit(0))
-    texts = _small(items, "sum(length(array_join(item, ' ')))", BROADCAST_CHARS)
-    beside = (docs.select("doc_id", "text").join(_small(hits), "doc_id").join(texts, "item_id")
-                  .select("doc_id", "item_id", "doc_token", "item",
-                          let(tokens(F.col("text")), lambda t: F.slice(t, begin + 1, F.size("item"))).alias("part")))
+    hits = materialize(seeds(texts, "doc_id", short).join(_small(known), "seed")
+                       .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_token")).distinct()
+                       .withColumn("piece", F.floor(begin / PIECE).cast("int")))
+    # a long text is cut once, into pieces that reach as far as the longest item
+    reach = PIECE + (items.agg(F.max(F.size("item"))).first()[0] or 0)
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size("t") - 1) / PIECE).cast("int")), lambda k: F.slice("t", k * PIECE + 1, reach))
+    found_in = _small(materialize(hits.select("doc_id").distinct()))
+    cut = (docs.select("doc_id", "text").join(found_in, "doc_id").select("doc_id", hashed_tokens(F.col("text")).alias("t"))
+               .where("size(t) > 0").select("doc_id", F.posexplode(pieces).alias("piece", "tokens")))
+    beside = (cut.join(_small(hits), ["doc_id", "piece"]).join(_small(items, "sum(size(item))", BROADCAST_CHARS // 8), "item_id")
+                 .select("doc_id", "item_id", "doc_token", "item",
+                         F.slice("tokens", begin - F.col("piece") * PIECE + 1, F.size("item")).alias("part")))
     skipped = F.greatest(-F.col("doc_token"), F.lit(0))
     equal = F.zip_with("part", F.slice("item", skipped + 1, F.size("item")),
                        lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda s, x: s + x)
-    checked = let(equal, lambda flags: F.struct(
-        total(flags).alias("equal_tokens"),
-        F.exists(F.transform(flags, lambda _, i: total(F.slice(flags, i + 1, STRETCH))),
-                 lambda n: n >= AGREE).alias("same")))
+    checked = let(equal, lambda flags: let(total(flags), lambda n: F.struct(
+        n.alias("equal_tokens"),
+        F.when(whole, n == F.size("item")).otherwise(
+            (n >= AGREE) & F.exists(F.transform(flags, lambda _, i: total(F.slice(flags, i + 1, STRETCH))),
+                                    lambda near: near >= AGREE)).alias("same"))))
     verified = beside.select("doc_id", "item_id", "doc_token", checked.alias("c")).select(
         "doc_id", "item_id", "doc_token", "c.*")
     best = F.max_by(F.struct("doc_token", "equal_tokens"), F.struct("equal_tokens", -F.col("doc_token"))).alias("b")

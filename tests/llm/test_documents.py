@@ -123,7 +123,42 @@ def test_contamination_tolerates_substitutions(spark):
              " ".join(clean[:9] + items[0][20:]), " ".join(clean[:9] + items[0][:11] + clean[9:]), " ".join(items[2])]
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     got = decontamination.find_contamination(frame(spark, texts), benchmark)
-    assert {tuple(r) for r in got.collect()} == {(0, 0, 50, 36), (1, 1, 0, 15), (3, 0, -11, 20)}
+    assert {tuple(r) for r in got.collect()} == {(0, 0, 50, 36), (1, 1, 0, 15), (3, 0, -11, 20), (5, 2, 0, 8)}
+
+
+def plain_contamination(texts, items):
+    """Every alignment of every text and item, counted token by token."""
+    out = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            found = []
+            for at in range(1 - len(item), len(text)):
+                same = [0 <= at + k < len(text) and text[at + k] == w for k, w in enumerate(item)]
+                if len(item) < decontamination.STRETCH:
+                    hit = all(same) and (len(item) >= decontamination.ALONE or len(text) == len(item))
+                else:
+                    hit = any(sum(same[k:k + decontamination.STRETCH]) >= decontamination.AGREE for k in range(len(item) - 14))
+                if hit:
+                    found.append((sum(same), -at))
+            if found:
+                equal, at = max(found)
+                out.add((d, i, -at, equal))
+    return out
+
+
+def test_contamination_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE", 16)
+    rng = random.Random(11)
+    items = [words(rng, n) for n in (1, 3, 5, 9, 14, 15, 16, 30, 60)] + [["w1"] * 6, ["w1"] * 20]
+    texts = [words(rng, 80) for _ in range(30)] + [list(i) for i in items] + [["w1"] * 90, [], ["w2"]]
+    for text in texts[:24]:  # plant an item in whole, with substitutions or without its beginning
+        item = list(rng.choice(items))
+        for k in rng.sample(range(len(item)), min(len(item), rng.randrange(4))):
+            item[k] = "other"
+        text[rng.randrange(60):60] = item[rng.choice((0, 0, len(item) // 3)):]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {tuple(r) for r in decontamination.find_contamination(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    assert got == plain_contamination(texts, items)
 
 
 def test_mix_meets_its_targets_and_shards_are_disjoint(spark):
@@ -199,10 +234,17 @@ def test_odd_and_missing_rows(odd_documents, no_documents, name, tmp_path):
 
 def test_contamination_of_odd_and_missing_rows(odd_documents, no_documents):
     items = odd_documents.select(F.col("doc_id").alias("item_id"), "text", "score")
-    got = decontamination.find_contamination(odd_documents.where("doc_id <> 4"), items)
-    assert got.collect() == []
+    got = decontamination.find_contamination(odd_documents.where("doc_id <> 4"), items.where("item_id <> 4"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(5, 5), (6, 6), (7, 7)}
+    # a text that repeats a word 150,000 times
+    repeated = spark_items(odd_documents, "word " * 30)
+    assert [tuple(r) for r in decontamination.find_contamination(odd_documents, repeated).collect()] == [(4, 1, 0, 30)]
     assert decontamination.find_contamination(no_documents, items.where("item_id <> 4")).collect() == []
 
 
+def spark_items(docs, *texts):
+    return docs.sparkSession.createDataFrame(list(enumerate(texts, 1)), "item_id long, text string")
+
+
 def test_word_pattern_is_ascii_blanks_only():
     assert re.findall(common.WORD, "a\u00a0b\x1cc d\x0be") == ["a\u00a0b\x1cc", "d", "e"]
