@@ -65,7 +65,7 @@ def find_spans(text: Column, rule: Rule) -> Column:
 def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan ``versions`` (``text`` and any columns that name the path) and
     return them with ``spans`` (``kind, start, end``, by start, then in rule
-    order) in place of ``text``.
+    order) and ``blob_id`` in place of ``text``; columns of these names are replaced.
 
     ``ledger`` is a Parquet folder that this function creates or extends.  A
     null text counts as empty.  Repeated rows and equal contents share one
@@ -73,7 +73,7 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
     """
     spark = versions.sparkSession
     text = F.coalesce("text", F.lit(""))
-    named = versions.withColumn("text", text).withColumn("blob_id", F.sha2("text", 256))
+    named = versions.withColumn("text", text).drop("spans").withColumn("blob_id", F.sha2("text", 256))
     wanted = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
     blobs = named.select("blob_id", "text")
     if path_exists(spark, ledger):

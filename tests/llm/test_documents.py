@@ -96,6 +96,16 @@ def test_repeated_runs_of_lines(spark, least):
     assert sum(r["removed_lines"] for r in got) > 20
 
 
+def test_columns_with_the_names_of_results(spark, tmp_path):
+    docs = frame(spark, ["one\ntwo", "two", "token=abcdefghijklmn"]).selectExpr(
+        "*", "1 runs", "2 spans", "3 n_lines", "4 _lines", "5 name", "6 blob_id")
+    got = lines.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["removed_lines"], r["runs"], r["spans"], r["name"]) for r in got] == [
+        ("one\ntwo", 0, 1, 2, 5), ("", 1, 1, 2, 5), ("token=abcdefghijklmn", 0, 1, 2, 5)]
+    found = secret_scan.scan(docs, str(tmp_path / "ledger")).orderBy("doc_id").collect()  # a made-up credential
+    assert [(len(r["spans"]), r["runs"], r["name"]) for r in found] == [(0, 1, 5), (0, 1, 5), (1, 1, 5)]
+
+
 def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
     rows = [(1, "shared line\nfirst"), (2, "shared line\nsecond"), (2, "third\nfourth"), (None, "fifth\nsixth"),
             (None, "sixth\nseventh"), (3, "fourth\neighth"), (4, "ninth"), (4, "ninth")]
