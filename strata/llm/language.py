@@ -32,7 +32,7 @@ UNKNOWN = "und"
 #: end of the usual range, and how many times that range below the median is allowed.
 RARE = 0.001
 REACH = 1.5
-_PIECE = 1 << 20  # characters hashed at a time; n-grams across a cut are left out
+_PIECE = 1 << 20  # characters hashed at a time
 _SLAB = 1 << 21  # n-grams scored at a time
 _SPACE = 32
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
@@ -41,9 +41,11 @@ _IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
     """Buckets of all n-grams of ``text``, piece by piece."""
     text = text.lower()
+    before = np.zeros(0, np.uint64)  # the last characters of the piece before, for n-grams across the cut
     for start in range(0, len(text), _PIECE):
         codes = np.frombuffer(text[start:start + _PIECE].encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = np.where(_IS_LETTER[np.minimum(codes, 0xFFFF)], codes, _SPACE).astype(np.uint64)
+        codes = np.concatenate([before, codes])
         blank = codes == _SPACE
         codes = codes[~(blank & np.append(False, blank[:-1]))]
         grams = np.zeros(len(codes), np.uint64)
@@ -52,7 +54,9 @@ def gram_buckets(text: str) -> Iterator[np.ndarray]:
                 break
             grams = grams[:len(codes) - order + 1] * np.uint64(1_000_003) + codes[order - 1:]
             mixed = (grams + np.uint64(order)) * np.uint64(0x9E3779B97F4A7C15)
-            yield (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+            known = max(len(before) - order + 1, 0)  # n-grams that end in the piece before
+            yield (mixed[known:] >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        before = codes[-(ORDERS[-1] - 1):]
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,7 +147,7 @@ def _scorer(model, languages: list[str]):
             np.add.at(total, owners, np.add.reduceat(model.value[np.concatenate(grams)], starts))
 
         for row, text in enumerate(texts):
-            for buckets in gram_buckets(text or ""):
+            for buckets in filter(len, gram_buckets(text or "")):
                 grams.append(buckets)
                 owners.append(row)
                 held += len(buckets)

@@ -1,8 +1,10 @@
 """Document operators against brute-force versions on small rows."""
 
+import math
 import random
 import re
 import textwrap
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +68,35 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right > 0.98 * total > 0
 
 
+def test_language_ngrams_span_the_cuts_of_long_texts(monkeypatch):
+    rng = random.Random(11)
+    text = "".join(rng.choice("abc  .\U0001F600") for _ in range(500))
+    whole = np.sort(np.concatenate(list(language.gram_buckets(text))))
+    for piece in (1, 2, 7, 100):
+        monkeypatch.setattr(language, "_PIECE", piece)
+        assert np.array_equal(np.sort(np.concatenate(list(language.gram_buckets(text)))), whole)
+
+
+def test_language_posteriors_equal_plain_naive_bayes(spark):
+    rng = random.Random(12)
+    letters = {"aa": "abcde", "bb": "cdefg"}
+    labelled = [("".join(rng.choice(letters[k] + " ") for _ in range(40)), k) for k in letters for _ in range(10)]
+    asked = ["".join(rng.choice("abcdefg ") for _ in range(6)) for _ in range(40)]
+
+    def grams(text):
+        text = re.sub(" +", " ", text)
+        return [text[i:i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)]
+
+    counts = {k: Counter(g for text, lang in labelled if lang == k for g in grams(text)) for k in letters}
+    size = {k: sum(c.values()) + (1 << language.BUCKET_BITS) for k, c in counts.items()}
+    model = language.fit(frame(spark, [t for t, _ in labelled], lang=[k for _, k in labelled]))
+    got = language.predict(frame(spark, asked), *model).orderBy("doc_id").collect()
+    for text, row in zip(asked, got):
+        odds = {k: math.prod((counts[k][g] + 1) / size[k] * 1e4 for g in grams(text)) for k in letters}
+        best = max(sorted(odds), key=odds.get)
+        assert row["lang_pred"] == best and row["score"] == pytest.approx(odds[best] / sum(odds.values()))
+
+
 def test_language_counts_come_from_few_jobs(spark):
     """All partitions are read at once, not one job after the other."""
     docs = frame(spark, [f"text number {'x' * i}" for i in range(40)], lang=["en", "de"] * 20).repartition(20)
@@ -188,6 +219,42 @@ def test_mix_meets_its_targets_and_shards_are_disjoint(spark):
     assert sum(mixing.leaf_sizes(1003, 7)) == 1003 and max(mixing.leaf_sizes(1003, 7)) <= 144
 
 
+def test_mix_targets_equal_weights_shared_step_by_step(spark):
+    rng = random.Random(13)
+    for sizes in ([5, 900, 40, 3000, 0, 7], [10, 10, 10], [1, 1, 10_000, 2], [0, 0]):
+        names = rng.sample([None, "B", "a", "b", "\u00e9", "\uffee", "\U0001F600"], len(sizes))
+        source = sorted((n for n in names if n is not None)) + [None] * (None in names)
+        weight, size = dict(zip(source, [5, 2, 1] * 3)), dict(zip(names, sizes))
+        target, left, open_ = dict.fromkeys(names, 0.0), float(sum(sizes)), set(names)
+        while left > 1e-9 and open_:  # hand out what is left by weight and take back what is above three times the size
+            total = sum(weight[n] for n in open_)
+            for n in open_:
+                target[n] += left * weight[n] / total
+            left = sum(max(target[n] - 3 * size[n], 0) for n in open_)
+            open_ = {n for n in open_ if target[n] < 3 * size[n]}
+            target = {n: min(t, 3.0 * size[n]) for n, t in target.items()}
+        rows = spark.createDataFrame(list(size.items()), "source string, size long")
+        got = {r["source"]: r["target"] for r in mixing.source_targets(rows).collect()}
+        assert got == pytest.approx(target)
+
+
+def test_secret_spans_equal_a_plain_search(spark, tmp_path):
+    rng = random.Random(14)
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", "=", ":", " ", '"', "'", "AKIA", "0123456789abcdef", "ZZ99",
+             "deadbeef", "abcdefghijklmnop", "\U0001F600", "\n", "x", "/+_.-"]  # made-up credentials
+    texts = ["".join(rng.choice(parts) for _ in range(60)) for _ in range(150)]
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    got = secret_scan.scan(frame(spark, texts), str(tmp_path / "ledger")).orderBy("doc_id").collect()
+    seen = Counter()
+    for text, row in zip(texts, got):
+        spans = sorted((m.start(), order, m.end(), kind) for order, (kind, pattern, group, least) in enumerate(rules)
+                       for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        assert [tuple(s) for s in row["spans"]] == [(kind, start, end) for start, _, end, kind in spans]
+        seen.update(kind for *_, kind in spans)
+    assert min(seen[kind] for kind, *_ in rules) > 5
+
+
 def test_secret_spans_and_the_ledger(spark, tmp_path):
     # made-up credentials
     texts = ['\U0001F600 API_key = "abcdefghijkl" and password:short', "AKIA1234567890ABCD " + "0f" * 8, None,
