@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import graph
+from strata.operators.components import component_traps
 from strata.plans.inputs import web_links
 from strata.plans.report import one_row, records
 from strata.session import materialize, new_run_dir
@@ -166,6 +167,24 @@ def link_graph_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ranks")
 
 
+def rank_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every page's rank comes from: its ten strongest incoming links and their shares."""
+    return graph.rank_sources(web_links(spark, data_dir), _run(spark, data_dir).ranks)
+
+
+def spider_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of pages that reach each other, the links that leave them and
+    the rank they hold.  Writes the table and a report of the traps: their
+    number, pages and rank."""
+    out = new_run_dir(spark, "spider_traps")
+    component_traps(web_links(spark, data_dir), _run(spark, data_dir).ranks).write.parquet(f"{out}/pages")
+    pages = spark.read.parquet(f"{out}/pages")
+    (pages.where("trap and node_id = group_id")
+          .agg(F.count(F.lit(1)).alias("traps"), F.coalesce(F.sum("group_nodes"), F.lit(0)).alias("pages"),
+               F.coalesce(F.sum("group_rank"), F.lit(0.0)).alias("rank")).write.json(f"{out}/report"))
+    return pages
+
+
 # Reference SQL (DuckDB, over views named like the input tables) stating what
 # the jobs above return; the tests compare each job with its statement.
 
