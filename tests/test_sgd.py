@@ -208,3 +208,17 @@ def test_replay_runs_two_passes_without_clip(spark):
     GU, GM = _dense(replay_update(model, df))
     for k in U:
         np.testing.assert_allclose(GU[k], U[k], rtol=1e-9, atol=1e-12)
+
+
+def test_chunks_of_a_window_are_one_step(spark, monkeypatch):
+    from strata.operators import incremental
+    model, tables = _tiny_model(spark), []
+    df, _ = _rows(spark, n=25)
+    new = incremental.new_run_dir
+    monkeypatch.setattr(incremental, "new_run_dir", lambda *args: tables.append(args) or new(*args))
+    whole = _dense(minibatch_update(model, df, chunk=5))
+    assert not tables  # no vectors are written between chunks
+    monkeypatch.setattr(incremental, "WINDOW_ROWS", 16)
+    for a, b in zip(whole, _dense(minibatch_update(model, df, chunk=5))):
+        assert all((a[k] == b[k]).all() for k in a)
+    assert len(tables) == 1
