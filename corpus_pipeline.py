@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import decontamination, language, lines, mixing, simhash
 from strata.llm.common import WORD, read
-from strata.session import new_run_dir, stored
+from strata.session import new_run_dir
 
 #: Least posterior of the best language.
 LEAST_SCORE = 0.5
@@ -43,10 +43,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Keep documents in one of the labelled languages.  Goes: a document
     without text or letters, with no language more likely than not, or far less
     like its language than the labelled documents are."""
-    languages, drawn = language.draw(docs)
-    drawn = stored(drawn, "language-sample")
-    counts = language.count_grams(languages, drawn)
-    least = {language.UNKNOWN: 0.0} | language.least_log_probs(languages, drawn, counts)
+    languages, labelled = language.learnable(docs)
+    counts = language.count_grams(languages, labelled)
+    least = {language.UNKNOWN: 0.0} | language.least_log_probs(languages, labelled, counts)
     least = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
     known = language.predict(docs, languages, np.log(counts / counts.sum(0)))
     return known.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)

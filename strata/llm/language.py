@@ -14,6 +14,7 @@ all shows in the mean log-probability of its n-grams, see ``least_log_probs``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import read, uniform
+from strata.llm.common import read
+from strata.operators.evaluation import exact_percentiles
+from strata.operators.ordering import global_position
+from strata.session import materialize
 
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
-#: Labelled documents per language that the model is fitted on, at most about.
-FIT_DOCUMENTS = 4000
 UNKNOWN = "und"
 #: The lowest share of the labelled documents, whose mean log-probability is the
 #: end of the usual range, and how many times that range below the median is allowed.
@@ -72,38 +74,32 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": language, "bucket": filled, "n": own[filled]})
 
 
-def draw(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[list[str], DataFrame]:
-    """The languages of ``labelled`` (``doc_id, text, lang``) in order, and
-    about ``documents`` of its rows per language, drawn by a hash of
-    ``doc_id``; all rows where a language has fewer."""
-    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    shares = {"": 1.0} | {k: min(1.0, documents / n) for k, n in sizes.items()}
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-    return sorted(sizes), labelled.where(uniform(F.lit("fit"), "doc_id") < share[F.col("lang")]).select("lang", "text")
+def learnable(docs: DataFrame) -> tuple[list[str], DataFrame]:
+    """The languages of ``docs`` (``text, lang``) in order, and ``lang, text`` of all labelled documents with a text."""
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    return sorted(r["lang"] for r in labelled.select("lang").distinct().collect()), labelled
 
 
-def count_grams(languages: list[str], drawn: DataFrame) -> np.ndarray:
-    """N-grams of the ``drawn`` documents by bucket and language, each count one too high (add-one smoothing)."""
+def count_grams(languages: list[str], labelled: DataFrame) -> np.ndarray:
+    """N-grams of the ``labelled`` documents by bucket and language, each count one too high (add-one smoothing)."""
     counts = np.ones((1 << BUCKET_BITS, len(languages)))
     if languages:
-        found = drawn.mapInPandas(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+        found = labelled.mapInPandas(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
         column = F.array_position(F.lit(languages), F.col("lang")) - 1
         at, columns, n = (c.to_numpy() for c in found.select("bucket", column, "n").toArrow().columns)
         counts[at, columns] += n
     return counts
 
 
-def fit(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Fit the model on about ``documents`` rows per language of ``labelled``
-    (``doc_id, text, lang``).  Returns the languages in order and the matrix of
-    log-probabilities."""
-    languages, drawn = draw(labelled, documents)
-    counts = count_grams(languages, drawn)
+def fit(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Fit the model on all labelled rows of ``docs`` (``text, lang``).
+    Returns the languages in order and the matrix of log-probabilities."""
+    languages, labelled = learnable(docs)
+    counts = count_grams(languages, labelled)
     return languages, np.log(counts / counts.sum(0))
 
 
-def least_log_probs(languages: list[str], drawn: DataFrame, counts: np.ndarray) -> dict[str, float]:
+def least_log_probs(languages: list[str], labelled: DataFrame, counts: np.ndarray) -> dict[str, float]:
     """Per language the least ``mean_log_prob`` of a text that can be in it.
 
     Every document that the ``counts`` were made from is scored by the counts
@@ -113,7 +109,7 @@ def least_log_probs(languages: list[str], drawn: DataFrame, counts: np.ndarray)
     """
     if not languages:
         return {}
-    model = drawn.sparkSession.sparkContext.broadcast(counts)
+    model = labelled.sparkSession.sparkContext.broadcast(counts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = model.value.sum(0)
@@ -128,12 +124,16 @@ def least_log_probs(languages: list[str], drawn: DataFrame, counts: np.ndarray)
                 means.append(own[at] @ others / max(own.sum(), 1))
             yield pd.DataFrame({"lang": batch["lang"], "mean": means})
 
-    lettered = drawn.where(F.col("text").rlike(r"\p{L}"))
-    means = pd.DataFrame([tuple(r) for r in lettered.mapInPandas(score, "lang string, mean double").collect()],
-                         columns=["lang", "mean"])
-    medians = means.groupby("lang")["mean"].median()
-    below = (means["lang"].map(medians) - means["mean"]).quantile(1 - RARE, interpolation="higher")
-    return {k: float(v - REACH * below) for k, v in medians.items()}
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+    means = materialize(lettered.mapInPandas(score, "lang string, mean double"))
+    medians = {r["lang"]: r["value"] for r in exact_percentiles(means, "mean", [50], group="lang").collect()}
+    if not medians:
+        return {}
+    median = F.create_map(*[F.lit(x) for pair in medians.items() for x in pair])
+    below = means.select((median[F.col("lang")] - F.col("mean")).alias("below"), F.monotonically_increasing_id().alias("tie"))
+    last = math.ceil((1 - RARE) * (means.count() - 1))
+    reach = REACH * global_position(below, ["below", "tie"], "place").where(F.col("place") == last).first()["below"]
+    return {language: value - reach for language, value in medians.items()}
 
 
 def _scorer(model, languages: list[str]):

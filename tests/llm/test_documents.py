@@ -107,6 +107,24 @@ def test_language_counts_come_from_few_jobs(spark):
     assert languages == ["de", "en"] and np.allclose(np.exp(log_prob).sum(0), 1)
 
 
+def test_language_model_and_limits_come_from_every_labelled_document(spark):
+    rng = random.Random(13)
+    texts = ["".join(rng.choice("abcde ") for _ in range(rng.randrange(5, 9))) for _ in range(9000)]
+    languages, labelled = language.learnable(frame(spark, texts, lang=["en"] * len(texts)))
+    buckets = [np.concatenate(list(language.gram_buckets(t))) for t in texts]
+    whole = np.bincount(np.concatenate(buckets), minlength=1 << language.BUCKET_BITS) + 1.0
+    counts = language.count_grams(languages, labelled)
+    assert np.array_equal(counts[:, 0], whole)
+    means = []
+    for text, own in zip(texts, buckets):  # each scored by the counts of all others
+        at, n = np.unique(own, return_counts=True)
+        if text.strip():
+            means.append(n @ np.log((whole[at] - n) / (whole.sum() - n.sum())) / n.sum())
+    median = np.median(means)
+    below = np.quantile(median - np.array(means), 1 - language.RARE, method="higher")
+    assert language.least_log_probs(languages, labelled, counts) == {"en": pytest.approx(median - language.REACH * below)}
+
+
 @pytest.mark.parametrize("least", [{}, {"min_words": 10}])
 def test_repeated_runs_of_lines(spark, least):
     rng = random.Random(3)
