@@ -196,6 +196,17 @@ def test_minibatch_and_last_wins_match_definition(spark):
         np.testing.assert_allclose(GM[k], M[k], rtol=1e-9, atol=1e-12)
 
 
+def test_last_wins_chunks_send_no_vectors_to_the_driver(spark):
+    from strata.operators.incremental import _last_wins_step
+    from strata.operators.sgd import StepRule
+    rows = spark.createDataFrame([(0.0, 1, 5, [1.0]), (1.0, 1, 6, [2.0])], "ord double, uid long, iid long, targets array<double>")
+    vectors = spark.createDataFrame([(0, side, k, [], [1.0]) for side, k in (("user", 1), ("item", 5), ("item", 6))],
+                                    "variant int, side string, id long, later array<int>, vec array<double>")
+    out = _last_wins_step(StepRule(0.5, 0.0))(rows, vectors, 0)
+    assert {(r["side"], r["id"]): r["vec"] for r in out.collect()} == {("user", 1): [1.5], ("item", 5): [1.0], ("item", 6): [1.5]}
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replay_runs_two_passes_without_clip(spark):
     model = _tiny_model(spark)
     df, rows = _rows(spark, n=30)
