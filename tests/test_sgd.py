@@ -233,3 +233,19 @@ def test_chunks_of_a_window_are_one_step(spark, monkeypatch):
     for a, b in zip(whole, _dense(minibatch_update(model, df, chunk=5))):
         assert all((a[k] == b[k]).all() for k in a)
     assert len(tables) == 1
+
+
+def test_a_task_takes_many_rows_in_order(spark, monkeypatch):
+    from strata.operators import incremental
+    model, tables = _tiny_model(spark), []
+    users, movies = (sorted(r["id"] for r in side.select("id").collect()) for side in (model.users, model.movies))
+    pick = lambda ids, n: F.element_at(F.lit(ids), (n % len(ids) + 1).cast("int"))
+    rows = spark.range(300_000).select(F.col("id").alias("pos"), pick(users, F.col("id")).alias("user_id"),
+                                       pick(movies, F.floor(F.col("id") / 7)).alias("movie_id"), F.lit(3.0).alias("rating"))
+    new = incremental.new_run_dir
+    monkeypatch.setattr(incremental, "new_run_dir", lambda *args: tables.append(args) or new(*args))
+    whole = _dense(replay_update(model, rows, passes=1))
+    assert not tables  # one step, without vectors written in between
+    for a, b in zip(whole, _dense(replay_update(model, rows, passes=1, window_rows=150_000))):
+        assert all((a[k] == b[k]).all() for k in a)
+    assert len(tables) == 1
