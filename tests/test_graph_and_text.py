@@ -148,3 +148,13 @@ def test_text_file_lines_keep_file_order(spark, tmp_path):
     assert [r["line_no"] for r in lines] == list(range(len(want)))
     g = read_graded_lines(read_lines(spark, str(f)))
     assert graded_ratings(g).count() == 4000
+
+
+def test_rounds_do_not_sort_or_shuffle_the_links(spark):
+    g = graph._prepare(spark.range(50).selectExpr("id AS src_id", "id * 7 % 50 AS dst_id"), 1_000_000)
+    g.links.count()  # stores them; the plan shows how they lie only then
+    state = g.links.where("self").selectExpr("src AS id", "1.0D AS y0")
+    plan = graph._carry(g, state.hint("merge"), 0.85, 0)._jdf.queryExecution().executedPlan().toString().splitlines()
+    join = next(k for k, line in enumerate(plan) if "SortMergeJoin" in line)
+    scan = next(k for k, line in enumerate(plan) if k > join and "InMemoryTableScan" in line)
+    assert not [line for line in plan[join + 1:scan] if "Sort " in line or "Exchange" in line]
